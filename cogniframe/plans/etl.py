@@ -77,7 +77,7 @@ class ReportFrames:
 
     @functools.cached_property
     def imputed(self) -> DataFrame:
-        return impute.impute_by_group(self.ratings)
+        return impute.impute_by_group(self.ratings.drop("level"))
 
     @functools.cached_property
     def domain_scores(self) -> DataFrame:
