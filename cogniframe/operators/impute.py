@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cogniframe.operators.sheets import SHEET
 from cogniframe.preset import HIGH_MISSING
 
 
@@ -77,7 +76,7 @@ def fill_group_median(
     # One row per group: the totals over groups run on this small table.
     everything = Window.partitionBy()
     fills = per_group.select(
-        group_col,
+        F.col(group_col).alias("_group"),
         *[
             F.when(
                 F.sum(f"_null_{c}").over(everything) / F.sum("_n").over(everything) < high_missing,
@@ -86,10 +85,10 @@ def fill_group_median(
             for c in columns
         ],
     )
-    joined = df.join(fills, df[group_col].eqNullSafe(fills[group_col]), "left")
+    joined = df.join(fills, F.col(group_col).eqNullSafe(F.col("_group")), "left")
     return joined.select(
         *[
-            (F.coalesce(df[c], F.col(f"_fill_{c}")).cast(df.schema[c].dataType).alias(c) if c in columns else df[c])
+            (F.coalesce(F.col(c), F.col(f"_fill_{c}")).cast(df.schema[c].dataType).alias(c) if c in columns else F.col(c))
             for c in df.columns
         ]
     )

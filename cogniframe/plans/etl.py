@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cogniframe.operators import extract, impute, scores, sheets
 from cogniframe.operators.sheets import SHEET
-from cogniframe.session import job_dir
+from cogniframe.session import job_dir, materialize
 from cogniframe.sources.tables import Tables
 
 
@@ -32,7 +32,9 @@ class ReportFrames:
         layout_tests: DataFrame,
         rating_terms: DataFrame,
         domain_tests: DataFrame,
+        stored: bool = False,
     ):
+        self.stored = stored
         self.cells = cells
         self.layouts = layouts
         self.layout_tests = layout_tests
@@ -40,9 +42,18 @@ class ReportFrames:
         self.domain_tests = domain_tests
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "ReportFrames":
+    def from_folder(cls, spark: SparkSession, folder: str, stored: bool = False) -> "ReportFrames":
+        """Stages over the tables of ``folder``.
+
+        With ``stored``, the stages that several later stages read (current
+        cells, sheet status, imputed ratings) are written below the checkpoint
+        folder on first use and read back, so each is computed once.
+        """
         t = Tables(spark, folder)
-        return cls(t.sheet_cells, t.layouts, t.layout_tests, t.rating_terms, t.domain_tests)
+        return cls(t.sheet_cells, t.layouts, t.layout_tests, t.rating_terms, t.domain_tests, stored)
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, name) if self.stored else df
 
     @functools.cached_property
     def sheets(self) -> DataFrame:
@@ -52,12 +63,12 @@ class ReportFrames:
     @functools.cached_property
     def current(self) -> DataFrame:
         """Cells of the current versions."""
-        return sheets.current_cells(self.cells, self.sheets)
+        return self._keep(sheets.current_cells(self.cells, self.sheets), "current_cells")
 
     @functools.cached_property
     def status(self) -> DataFrame:
         """Every sheet with layout, label, age and reject reason."""
-        return sheets.sheet_status(self.sheets, self.current, self.layouts)
+        return self._keep(sheets.sheet_status(self.sheets, self.current, self.layouts), "sheet_status")
 
     @functools.cached_property
     def accepted(self) -> DataFrame:
@@ -77,7 +88,7 @@ class ReportFrames:
 
     @functools.cached_property
     def imputed(self) -> DataFrame:
-        return impute.impute_by_group(self.ratings.drop("level"))
+        return self._keep(impute.impute_by_group(self.ratings.drop("level")), "imputed_ratings")
 
     @functools.cached_property
     def domain_scores(self) -> DataFrame:
@@ -92,7 +103,7 @@ class ReportFrames:
 
     def replace(self, **stages: DataFrame) -> "ReportFrames":
         """A copy whose named stages are the given DataFrames (for example tables read back)."""
-        copy = ReportFrames(self.cells, self.layouts, self.layout_tests, self.rating_terms, self.domain_tests)
+        copy = ReportFrames(self.cells, self.layouts, self.layout_tests, self.rating_terms, self.domain_tests, self.stored)
         copy.__dict__.update({k: v for k, v in self.__dict__.items() if k in _STAGES})
         copy.__dict__.update(stages)
         return copy
@@ -199,33 +210,33 @@ def sheet_name_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rating text of every test of every accepted sheet."""
-    return ReportFrames.from_folder(spark, folder).observations
+    return ReportFrames.from_folder(spark, folder, stored=True).observations
 
 
 def key_value_record(spark: SparkSession, folder: str) -> DataFrame:
     """Label and neighbouring value of every accepted sheet as field-value rows."""
-    f = ReportFrames.from_folder(spark, folder)
+    f = ReportFrames.from_folder(spark, folder, stored=True)
     return extract.key_value_record(f.current, f.accepted, f.layouts)
 
 
 def normalize_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical ratings and ordinal levels of every observation."""
-    return ReportFrames.from_folder(spark, folder).ratings
+    return ReportFrames.from_folder(spark, folder, stored=True).ratings
 
 
 def impute_by_group(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings with group-mode imputation and missing flags."""
-    return ReportFrames.from_folder(spark, folder).imputed
+    return ReportFrames.from_folder(spark, folder, stored=True).imputed
 
 
 def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean and median of valid levels per accepted sheet and domain."""
-    return ReportFrames.from_folder(spark, folder).domain_scores
+    return ReportFrames.from_folder(spark, folder, stored=True).domain_scores
 
 
 def score_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and median score tables, one row per accepted sheet and variant."""
-    return ReportFrames.from_folder(spark, folder).score_tables
+    return ReportFrames.from_folder(spark, folder, stored=True).score_tables
 
 
 def run_assessment_etl(spark: SparkSession, folder: str) -> DataFrame:
