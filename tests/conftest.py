@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import duckdb
@@ -37,6 +38,9 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
         session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
+    # Python workers import the package from an archive of this checkout.
+    here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    session.sparkContext.addPyFile(shutil.make_archive(f"{scratch}/cogniframe", "zip", here, "cogniframe"))
     yield session
     session.stop()
 
