@@ -13,7 +13,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cogniframe.operators import extract, impute, scores, sheets
+from cogniframe.operators import extract, impute, scores, sheets, versions
 from cogniframe.operators.sheets import SHEET
 from cogniframe.session import job_dir, materialize
 from cogniframe.sources.tables import Tables
@@ -242,3 +242,9 @@ def score_tables(spark: SparkSession, folder: str) -> DataFrame:
 def run_assessment_etl(spark: SparkSession, folder: str) -> DataFrame:
     """The whole report job, writing its tables below the session's checkpoint folder."""
     return assessment_etl(ReportFrames.from_folder(spark, folder), job_dir(spark, "assessment_etl"))
+
+
+def rating_level_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Changed rating levels between each sheet's newest version and the one before."""
+    f = ReportFrames.from_folder(spark, folder)
+    return versions.rating_level_drift(f.cells, f.layouts, f.layout_tests, f.rating_terms)
