@@ -248,17 +248,31 @@ def run_nested_cross_validation(
     outer_splits = {s: Splits(rows, outer, f"{output_dir}/outer_{'scaled' if s else 'plain'}", scale=s) for s in {SCALED.get(m, True) for m in grids}}
     keep = [*SPLIT, *SHEET, "label"]
 
-    def run(choice):
-        model, o, cand = choice["model"], choice["outer"], choice["candidate"]
-        train, test = outer_splits[SCALED.get(model, True)].of(0, o)
+    # Linear families fit every outer fold that chose the same candidate at once; trees fit per fold.
+    refits: dict[tuple, list[int]] = {}
+    for c in chosen:
+        refits.setdefault((c["model"], c["candidate"]), []).append(c["outer"])
+    jobs = []
+    for (model, cand), outs in refits.items():
+        jobs += [(model, cand, outs)] if model in models.LINEAR_FAMILIES else [(model, cand, [o]) for o in outs]
+
+    def run(job):
+        model, cand, outs = job
+        splits = outer_splits[SCALED.get(model, True)]
+        where = (F.col("repeat") == 0) & F.col("fold").isin(*outs)
+        train, test = splits.train.where(where), splits.test.where(where)
         spec = ModelSpec(model, _fit_params(model, candidates(grids[model])[cand]))
-        (pred,) = models.fit_predict(spec, train, [test.select(*keep, "x")], seed)
-        pred.select(F.lit(model).alias("model"), *keep, "prediction").write.mode("overwrite").parquet(f"{output_dir}/outer_predictions/{model}_{o}")
+        if model in models.LINEAR_FAMILIES:
+            (pred,) = models.fit_predict_splits(spec, train, [test.select(*keep, "x")], SPLIT, seed)
+        else:
+            (pred,) = models.fit_predict(spec, train, [test.select(*keep, "x")], seed)
+        path = f"{output_dir}/outer_predictions/{model}_{cand}_{'_'.join(map(str, outs))}"
+        pred.select(F.lit(model).alias("model"), *keep, "prediction").write.mode("overwrite").parquet(path)
+        return path
 
     with cf.ThreadPoolExecutor(max_workers=min(8, max(1, os.cpu_count() or 2))) as pool:
-        for fut in cf.as_completed([pool.submit(run, c) for c in chosen]):
-            fut.result()
-    outer_preds = spark.read.parquet(*[f"{output_dir}/outer_predictions/{c['model']}_{c['outer']}" for c in chosen])
+        paths = [fut.result() for fut in cf.as_completed([pool.submit(run, j) for j in jobs])]
+    outer_preds = spark.read.parquet(*paths)
     metrics = fold_scores(outer_preds, ["model", *SPLIT]).groupBy("model", "metric").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))
 
     # Final parameters: a last search over inner folds of all rows.

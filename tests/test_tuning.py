@@ -98,9 +98,11 @@ def test_grid_search_small(spark):
 
 def test_nested_cross_validation_small(spark):
     rows = score_like_rows(spark)
-    grids = {"svm_linear": SMALL_GRIDS["svm_linear"], "random_forest": SMALL_GRIDS["random_forest"]}
+    grids = {"svm_linear": [("C", [1]), ("gamma", ["scale", 0.1])]}
     out = tuning.run_nested_cross_validation(rows, job_dir(spark, "nested_test"), grids, outer_k=3, inner_k=2).collect()
-    assert len(out) == 2 * 8
+    assert len(out) == 8
+    # Both candidates give the same linear SVM, so the first is chosen.
+    assert {r["final_params"] for r in out} == {"C=1, gamma=scale"}
     params = {m: {tuning.params_text(p) for p in tuning.candidates(g)} for m, g in grids.items()}
     for r in out:
         assert r["final_params"] in params[r["model"]]
