@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cogniframe.operators.ranks import wilcoxon_signed_rank
+from cogniframe.operators.running import running_totals
 from cogniframe.preset import CLASS_SLUGS, CLASSES, FOLD_METRICS
 
 SCORE_KEY = ["experiment_id", "dataset", "model", "repeat", "fold", "split", "metric"]
@@ -285,20 +286,18 @@ def _score_counts(preds: DataFrame, keys: list[str], classes: tuple[int, ...]) -
 def roc_curve(preds: DataFrame, keys: list[str] | None = None, classes: tuple[int, ...] = CLASSES) -> DataFrame:
     """One-vs-rest ROC points per key and class: one per distinct score plus the origin.
 
-    The window runs over distinct scores of one key and class.
+    Counts above each threshold are running totals in descending score order.
     """
     keys = keys or ["experiment_id", "model", "repeat"]
     counts = _score_counts(preds, keys, classes)
     part = [*keys, "class"]
-    desc = Window.partitionBy(*part).orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*part)
-    pts = counts.select(
+    pts = running_totals(counts, part, "score", ["n_pos", "n_neg"], descending=True).select(
         *part,
         F.col("score").alias("threshold"),
-        F.sum("n_pos").over(desc).alias("_tp"),
-        F.sum("n_neg").over(desc).alias("_fp"),
-        F.sum("n_pos").over(whole).alias("_P"),
-        F.sum("n_neg").over(whole).alias("_N"),
+        F.col("cum_n_pos").alias("_tp"),
+        F.col("cum_n_neg").alias("_fp"),
+        F.col("total_n_pos").alias("_P"),
+        F.col("total_n_neg").alias("_N"),
     )
     curve = pts.select(
         *part,
@@ -321,8 +320,7 @@ def roc_auc(preds: DataFrame, keys: list[str] | None = None, classes: tuple[int,
     keys = keys or ["experiment_id", "model", "repeat"]
     counts = _score_counts(preds, keys, classes)
     part = [*keys, "class"]
-    asc = Window.partitionBy(*part).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    below = counts.withColumn("_neg_below", F.coalesce(F.sum("n_neg").over(asc), F.lit(0)))
+    below = running_totals(counts, part, "score", ["n_neg"], inclusive=False).withColumnRenamed("cum_n_neg", "_neg_below")
     per = below.groupBy(*part).agg(
         F.sum(F.col("n_pos") * (F.col("_neg_below") + F.col("n_neg") / 2.0)).alias("_u"),
         F.sum("n_pos").alias("_P"),
