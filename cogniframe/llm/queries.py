@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cogniframe.llm import gam, langid, linededup, lines, mixing, pieces, search, secrets
+from cogniframe.llm import gam, langid, linededup, lines, mixing, overlap, pieces, repeats, search, secrets
 from cogniframe.llm.samples import fold
 from cogniframe.sources.tables import read_table
 
@@ -66,3 +66,14 @@ def piece_ids(spark: SparkSession, folder: str, model: str | None = None) -> Dat
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Weight, probability and draw of every document."""
     return mixing.mix(read_table(spark, folder, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of every document, and a digest of the text left without repeated passages."""
+    left = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of similar documents that each document belongs to."""
+    return overlap.similar_documents(read_table(spark, folder, "documents"))
