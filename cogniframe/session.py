@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``; a local session without one gets a temporary folder.
 
     Jobs write intermediate and output tables below it so that lineage can be
     cut and lost executors do not force a recomputation from the sources.
@@ -17,7 +19,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job outputs")
+        if not re.match(r"local($|\[)", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder that every executor can reach")
+        value = tempfile.mkdtemp(prefix="run-")  # one machine: any folder is shared
+        spark.conf.set("spark.checkpoint.dir", value)
     return value.rstrip("/")
 
 
