@@ -95,6 +95,18 @@ def _profiles(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, set_id long, n_shingles long")
 
 
+def _packed(point: np.ndarray) -> bytes:
+    """A point's coordinates, in one byte each where they fit and else in four."""
+    return point.astype(np.uint8 if point.max(initial=0) < 256 else np.int32).tobytes()
+
+
+def _points(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    rows = column.to_pylist()
+    if all(len(r) == GROUPS for r in rows):
+        return np.frombuffer(b"".join(rows), np.uint8).reshape(-1, GROUPS)
+    return np.stack([np.frombuffer(r, np.uint8 if len(r) == GROUPS else np.int32).astype(np.int32) for r in rows])
+
+
 def _sets(docs: DataFrame) -> DataFrame:
     """(set_id, n, counts, shingles): a set's size, its point and its sorted members."""
 
@@ -103,9 +115,9 @@ def _sets(docs: DataFrame) -> DataFrame:
             for piece in pieces(batch["text"]):
                 owner, values, bounds, names = _named(piece)
                 cell = owner * GROUPS + (values % np.uint64(GROUPS)).astype(np.int64)
-                counts = np.bincount(cell, minlength=len(piece) * GROUPS).reshape(-1, GROUPS).astype(np.int32)
+                counts = np.bincount(cell, minlength=len(piece) * GROUPS).reshape(-1, GROUPS)
                 data = [values[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
-                arrays = [pa.array(names), pa.array(np.diff(bounds), pa.int64()), pa.array([c.tobytes() for c in counts], pa.binary()), pa.array(data, pa.binary())]
+                arrays = [pa.array(names), pa.array(np.diff(bounds), pa.int64()), pa.array([_packed(c) for c in counts], pa.binary()), pa.array(data, pa.binary())]
                 yield pa.record_batch(arrays, names=["set_id", "n", "counts", "shingles"])
 
     return docs.select("text").mapInArrow(run, "set_id long, n long, counts binary, shingles binary")
@@ -136,7 +148,7 @@ def box_pairs(points: np.ndarray, sizes: np.ndarray, group: np.ndarray) -> tuple
         for i in range(base[g], base[g] + boxes[g] - 1):
             others = np.arange(i + 1, base[g] + boxes[g])
             others = others[PERCENT * sizes[start[others]] <= 100 * sizes[end[i] - 1]]
-            bound = np.minimum(corner[i], corner[others]).sum(1)
+            bound = np.minimum(corner[i], corner[others]).sum(1, dtype=np.int64)
             others = others[similar(bound, sizes[start[i]], sizes[start[others]])]
             left.append(np.full(len(others), i))
             right.append(others)
@@ -155,7 +167,7 @@ def box_pairs(points: np.ndarray, sizes: np.ndarray, group: np.ndarray) -> tuple
         x, y = x[keep], y[keep]
         for j in range(0, len(x), 1 << 15):
             p, q = x[j : j + (1 << 15)], y[j : j + (1 << 15)]
-            ok = similar(np.minimum(points[p], points[q]).sum(1), sizes[p], sizes[q])
+            ok = similar(np.minimum(points[p], points[q]).sum(1, dtype=np.int64), sizes[p], sizes[q])
             a_out.append(order[p[ok]])
             b_out.append(order[q[ok]])
     return (np.concatenate(a_out), np.concatenate(b_out)) if a_out else (np.empty(0, np.int64),) * 2
@@ -168,7 +180,7 @@ def _tree_pairs(blocks: DataFrame) -> DataFrame:
         get = lambda c: table[c].to_numpy()
         block = np.column_stack([get("key"), get("i"), get("j")])
         group = np.cumsum(np.append(0, (block[1:] != block[:-1]).any(1)))
-        points = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32).reshape(-1, GROUPS)
+        points = _points(table["counts"])
         x, y = box_pairs(points, get("n"), group)
         part, component, ids = get("part"), get("component"), get("set_id")
         keep = (component[x] != component[y]) & ((get("i") == get("j"))[x] | (part[x] != part[y]))
@@ -192,22 +204,40 @@ def _tree_pairs(blocks: DataFrame) -> DataFrame:
     return blocks.mapInArrow(run, "a long, b long")
 
 
+def _with(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """Adds the sizes of both sets of the pairs (a, b), and ``column`` of both."""
+    side = lambda s: sets.select(F.col("set_id").alias(s), F.col("n").alias(f"{s}_n"), F.col(column).alias(f"{s}_data"))
+    return pairs.join(side("a"), "a").join(side("b"), "b")
+
+
+def _allowed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose points allow them to be similar."""
+
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows:
+                overlap = np.minimum(_points(batch["a_data"]), _points(batch["b_data"])).sum(1, dtype=np.int64)
+                keep = pa.array(similar(overlap, batch["a_n"].to_numpy(), batch["b_n"].to_numpy()))
+                yield pa.record_batch([batch["a"].filter(keep), batch["b"].filter(keep)], names=["a", "b"])
+
+    return _with(pairs, sets, "counts").mapInArrow(run, "a long, b long")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar."""
+    """The pairs whose sets are similar."""
 
     def run(batches):
         for batch in batches:
             n, m = batch["a_n"].to_numpy(), batch["b_n"].to_numpy()
-            points, others = (np.frombuffer(b"".join(batch[c].to_pylist()), np.int32).reshape(-1, GROUPS) for c in ("a_counts", "b_counts"))
-            keep = similar(np.minimum(points, others).sum(1), n, m)
-            for i in np.flatnonzero(keep):
-                both = np.concatenate([np.frombuffer(batch[c][i].as_py(), np.uint64) for c in ("a_shingles", "b_shingles")])
+            overlap = np.zeros(len(n), np.int64)
+            for i, (a, b) in enumerate(zip(batch["a_data"], batch["b_data"])):
+                both = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in (a, b)])
                 both.sort(kind="stable")
-                keep[i] = similar(int((both[1:] == both[:-1]).sum()), n[i], m[i])
-            yield pa.record_batch([batch["a"].filter(pa.array(keep)), batch["b"].filter(pa.array(keep))], names=["a", "b"])
+                overlap[i] = (both[1:] == both[:-1]).sum()
+            keep = pa.array(similar(overlap, n, m), pa.bool_())
+            yield pa.record_batch([batch["a"].filter(keep), batch["b"].filter(keep)], names=["a", "b"])
 
-    side = lambda s: sets.select(F.col("set_id").alias(s), *(F.col(c).alias(f"{s}_{c}") for c in ("n", "counts", "shingles")))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long")
+    return _with(pairs, sets, "shingles").mapInArrow(run, "a long, b long")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -236,7 +266,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sets = stored(sets.dropDuplicates(["set_id"]), "shingle-sets")
 
     pair = F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")
-    links = stored(_verified(members.where("set_id <> leader").select(*pair).distinct(), sets), "leader-links")
+    led = stored(_allowed(members.where("set_id <> leader").select(*pair).distinct(), sets), "leader-pairs")
+    links = stored(_verified(led, sets), "leader-links")
     joined = stored(components(links), "leader-components")
 
     placed = members.select("key", "set_id").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -247,7 +278,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     rows = rows.withColumns({"i": F.least("part", "other"), "j": F.greatest("part", "other")}).join(sets.select("set_id", "n", "counts"), "set_id")
     blocks = rows.select("key", "i", "j", "part", "set_id", "component", "n", "counts").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-    more = stored(_verified(_tree_pairs(blocks).distinct(), sets), "further-links")
+    close = stored(_tree_pairs(blocks).distinct(), "further-pairs")
+    more = stored(_verified(close, sets), "further-links")
 
     whole = components(links.union(more)).withColumnRenamed("node", "set_id")
     named = classes.join(whole, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
