@@ -118,7 +118,7 @@ class LanguageModel:
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(-1, keepdims=True))
+    x = np.exp(x - x.max(-1, keepdims=True, initial=-np.inf))
     return x / x.sum(-1, keepdims=True)
 
 

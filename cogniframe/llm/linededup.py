@@ -1,7 +1,8 @@
 """Removes passages of several lines that occur in more than one place.
 
-A rolling hash over the hashes of neighbouring lines decides where a text is cut, so
-the cuts move with the content and a passage is cut alike wherever it stands. Chunks
+A rolling hash over the hashes of neighbouring lines decides where a text is cut:
+after each line where it is lower than on both sides. The cuts so move with the
+content, every two to three lines, and a passage is cut alike wherever it stands. Chunks
 of two or more lines that occur again are compared byte by byte and removed, except
 for the first occurrence in the document with the smallest id.
 """
@@ -19,8 +20,6 @@ from pyspark.sql import functions as F
 from cogniframe.llm.store import stored
 from cogniframe.llm.words import Piece, mix, pieces, span_hashes
 
-#: One line in so many ends a chunk, on average.
-CUT_EVERY = 3
 MIN_LINES, MIN_WORDS = 2, 8
 
 
@@ -28,9 +27,12 @@ def chunks(piece: Piece) -> list[list[tuple[int, int]]]:
     """Byte spans of every text's chunks, each of whole lines with their line feeds."""
     starts, ends, first = piece.lines()
     hashes = span_hashes(piece.data, starts, ends)
-    rolling = hashes.copy()
-    rolling[1:] += hashes[:-1] * np.uint64(0x9E3779B97F4A7C15)
-    cut = mix(rolling) % np.uint64(CUT_EVERY) == 0
+    before = np.zeros_like(hashes)
+    before[1:] = hashes[:-1]
+    before[first[:-1]] = 0
+    rolling = mix(hashes + before * np.uint64(0x9E3779B97F4A7C15))
+    cut = np.zeros(len(rolling), bool)
+    cut[1:-1] = (rolling[1:-1] < rolling[:-2]) & (rolling[1:-1] < rolling[2:])
     out = []
     for a, b in pairwise(first.tolist()):
         last = np.flatnonzero(cut[a + 1 : b - 1]) + a + 1
@@ -78,10 +80,13 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     counted = "removed_lines"
     keep = [c for c in docs.columns if c.lower() != counted]
+    extra = "doomed"
+    while extra in (c.lower() for c in keep):
+        extra += "_"
 
     def remove(batches):
         for batch in batches:
-            doomed, texts, removed = batch["doomed"].to_pylist(), [], []
+            doomed, texts, removed = batch[extra].to_pylist(), [], []
             for piece in pieces(batch["text"]):
                 data = piece.data.tobytes()
                 for i, spans in enumerate(chunks(piece)):
@@ -105,6 +110,6 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([*columns.values(), pa.array(removed, pa.int32())], names=[*columns, counted])
 
     docs = docs.select(*(F.col(f"`{c}`") for c in keep))
-    doomed = doomed.select(F.col("doc_id").alias("doomed_id"), "doomed")
-    joined = docs.join(doomed, F.col("doc_id") == F.col("doomed_id"), "left").drop("doomed_id")
+    doomed = doomed.withColumnRenamed("doomed", extra)
+    joined = docs.join(doomed, docs["doc_id"] == doomed["doc_id"], "left").select(*(docs[f"`{c}`"] for c in keep), doomed[extra])
     return joined.mapInArrow(remove, ", ".join([*(f"`{c}` {t}" for c, t in docs.dtypes), f"{counted} int"]))

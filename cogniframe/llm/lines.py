@@ -102,7 +102,7 @@ def fit(x: np.ndarray, first: np.ndarray, good: np.ndarray) -> LineField:
     field.mean, field.scale = x.mean(0), x.std(0) + 0.05
     y = np.repeat(good.astype(int), np.diff(first))
     scaled = np.clip((x - field.mean) / field.scale, -8, 8)
-    for _ in range(RELABELS):
+    for turn in range(RELABELS):
         lines, labels, live = _chains(scaled, y, first)
         count = live.sum()
         moment, spread = np.zeros(WIDTH + 5), np.zeros(WIDTH + 5)
@@ -114,7 +114,8 @@ def fit(x: np.ndarray, first: np.ndarray, good: np.ndarray) -> LineField:
             delta = RATE * (moment / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
             field.weights = field.weights + delta[:WIDTH]
             field.bias += float(delta[WIDTH])
-            field.moves = field.moves + delta[WIDTH + 1 :].reshape(2, 2)
+            if turn:  # at first each line stands alone, or the lines of a poor document would keep one another poor
+                field.moves = field.moves + delta[WIDTH + 1 :].reshape(2, 2)
         scores = scaled @ field.weights + field.bias
         for i in np.flatnonzero(good == 0):
             a, b = first[i], first[i + 1]
