@@ -24,20 +24,21 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def unique_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cuts out passages of several lines that an earlier document holds."""
-    return linededup.remove_repeated_lines(docs).select(*docs.columns)
+    """Cuts out passages of several lines that an earlier document holds, and drops documents with nothing else."""
+    left = linededup.remove_repeated_lines(docs).where("removed_lines = 0 or trim(text) <> ''")
+    return left.select(*docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of every group of similar ones."""
     kept = overlap.similar_documents(docs).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Samples documents so that sources, languages and topics get their target shares."""
     drawn = mixing.mix(docs).where("sampled").select(F.col("doc_id").alias("drawn_id"))
-    return docs.join(drawn, F.col("doc_id") == F.col("drawn_id"), "left_semi")
+    return docs.join(drawn, docs["doc_id"] == drawn["drawn_id"], "left_semi")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
