@@ -31,6 +31,10 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+#: Folders of tables written by ``materialize`` in this process, by folder name.
+_WRITTEN: dict[str, str] = {}
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` as Parquet below the checkpoint folder and reads it back.
 
@@ -39,4 +43,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     path = job_dir(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
+    _WRITTEN[path.rsplit("/", 1)[1]] = path
     return df.sparkSession.read.parquet(path)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Deletes tables that ``materialize`` wrote in this process and that nothing will read again."""
+    for table in tables:
+        for folder in {file.rsplit("/", 2)[1] for file in table.inputFiles()}:
+            if path := _WRITTEN.pop(folder, None):
+                spark = table.sparkSession
+                place = spark._jvm.org.apache.hadoop.fs.Path(path)
+                place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
