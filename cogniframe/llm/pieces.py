@@ -129,7 +129,7 @@ class Tokenizer:
         find, allowed, longest = self.ids.get, self.allowed, self.longest
         last, back = [-1], [0]
         for end in range(1, len(text) + 1):
-            for at in range(end - longest if end > longest else 0, end):
+            for at in range(end - 1, end - longest - 1 if end > longest else -1, -1):  # only one piece fits, mostly a short one
                 i = find(text[at:end])
                 if i is None:
                     if end - at > 1:
