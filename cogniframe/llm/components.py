@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cogniframe.llm.store import stored
+from cogniframe.session import discard
 
 
 def _state(links: DataFrame) -> tuple:
@@ -30,6 +31,7 @@ def components(links: DataFrame) -> DataFrame:
         down = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         least = down.groupBy("a").agg(F.min("b").alias("top"))
         small = down.join(least, "a").select(F.col("b").alias("a"), F.col("top").alias("b")).union(least.select("a", F.col("top").alias("b")))
-        links = stored(small.where("a <> b").distinct(), "links")
+        old, links = links, stored(small.where("a <> b").distinct(), "links")
+        discard(old, large)
     found = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return found.union(links.select(F.col("b"), F.col("b")).distinct())

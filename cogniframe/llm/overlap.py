@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cogniframe.llm.components import components
 from cogniframe.llm.store import stored
-from cogniframe.llm.words import Piece, mix, pieces, window_hashes, window_starts
+from cogniframe.llm.words import Piece, distinct_within, mix, pieces, window_hashes, window_starts
 
 SHINGLE = 5
 PERCENT = 80
@@ -44,11 +44,8 @@ def shingle_sets(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
         more = n[short] > k
         whole[more] = mix(whole[more] + words[piece.first[:-1][short[more]] + k] + np.uint64(k + 1))
     owner, values = np.concatenate([owner[at], short]), np.concatenate([values, whole])
-    order = np.lexsort((values, owner))
-    owner, values = owner[order], values[order]
-    new = np.ones(len(values), bool)
-    new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
-    return owner[new], values[new]
+    order = np.argsort(owner, kind="stable")
+    return distinct_within(owner[order], values[order])
 
 
 def _named(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -71,7 +68,7 @@ def _first_shingles(docs: DataFrame, common: np.ndarray) -> DataFrame:
                 owner, values, bounds, names = _named(piece)
                 late = np.isin(values, shared.value)
                 if late.any():
-                    order = np.lexsort((values, late, owner))
+                    order = np.argsort(2 * owner + late, kind="stable")
                     values = values[order]
                 n = np.diff(bounds)
                 enough = n - (PERCENT * n + 99) // 100 + 1
@@ -262,8 +259,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     members = stored(first.join(keys.select("key", "leader"), "key").distinct(), "shared-shingles")
 
     needed = classes.join(members.select("set_id").distinct(), "set_id", "left_semi").select(F.col("doc_id").alias("first_id"))
-    sets = _sets(docs.join(needed, F.col("doc_id") == F.col("first_id")).select("text"))
-    sets = stored(sets.dropDuplicates(["set_id"]), "shingle-sets")
+    sets = stored(_sets(docs.join(needed, F.col("doc_id") == F.col("first_id")).select("text")), "shingle-sets")
 
     pair = F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")
     led = stored(_allowed(members.where("set_id <> leader").select(*pair).distinct(), sets), "leader-pairs")

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cogniframe.llm.store import stored
-from cogniframe.llm.words import Piece, mix, pieces, window_hashes, window_starts
+from cogniframe.session import discard
+from cogniframe.llm.words import Piece, distinct_within, mix, pieces, window_hashes, window_starts
 
 WINDOW, ROUNDS, LONGEST = 13, 2, 4
 #: Words at either end of a passage whose symbols may reach outside: at most 1 in the first round and 2 in the second.
@@ -69,20 +70,6 @@ class Passages:
         return best.view(np.int64)
 
 
-def _distinct(owner: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's values once; only neighbours and texts are compared, so some repeats may stay."""
-    if len(values) == 0:
-        return owner, values
-    new = np.ones(len(values), bool)
-    new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
-    owner, values = owner[new], values[new]
-    order = np.lexsort((values, owner))
-    owner, values = owner[order], values[order]
-    new = np.ones(len(values), bool)
-    new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
-    return owner[new], values[new]
-
-
 def _emit(docs: DataFrame, shared: bool) -> DataFrame:
     """(value, doc_id): the symbols of every text's windows or, if ``shared``, hashes of windows whose symbol is in ``symbols``."""
 
@@ -100,7 +87,7 @@ def _emit(docs: DataFrame, shared: bool) -> DataFrame:
                         if b > a and known[i].is_valid:
                             keep[a:b] = np.isin(values[a:b], known[i].values.to_numpy())
                     owner, values = owner[keep], found.hashes[keep]
-                owner, values = _distinct(owner, values)
+                owner, values = distinct_within(owner, values)
                 yield pa.record_batch([pa.array(values), pa.array(ids[piece.rows][owner], pa.int64())], names=["value", "doc_id"])
 
     return docs.mapInArrow(run, "value long, doc_id long")
@@ -126,11 +113,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     symbols = _emit(docs, shared=False)
-    shared = symbols.join(_repeated(symbols, "shared-symbols").select("value"), "value")
-    shared = _per_document(shared, "document-symbols", "symbols")
+    repeated = _repeated(symbols, "shared-symbols")
+    shared = _per_document(symbols.join(repeated.select("value"), "value"), "document-symbols", "symbols")
+    discard(repeated)
     windows = stored(_emit(docs.join(shared, F.col("doc_id") == F.col("found_id")), shared=True), "shared-windows")
-    later = windows.join(_repeated(windows, "repeated-windows"), "value").where("doc_id > keeper")
-    later = _per_document(later, "removed-windows", "windows")
+    discard(shared)
+    repeated = _repeated(windows, "repeated-windows")
+    later = _per_document(windows.join(repeated, "value").where("doc_id > keeper"), "removed-windows", "windows")
+    discard(windows, repeated)
 
     def run(batches):
         for batch in batches:
