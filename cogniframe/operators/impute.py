@@ -31,18 +31,14 @@ def impute_by_group(
     ``was_missing`` flags every null and ``imputed`` every filled value.
     """
     k = list(keys)
-    stats = ratings.rollup(*k, group_col).agg(
-        F.mode(value_col, True).alias("_mode"),
-        F.count(F.lit(1)).alias("_n"),
-        F.count(value_col).alias("_n_valid"),
-        F.grouping_id().alias("_g"),
-    )
-    by_group = stats.where(F.col("_g") == 0).select(*k, group_col, F.col("_mode").alias("_group_mode"))
-    overall = stats.where(F.col("_g") == 1).select(
-        *k,
-        F.col("_mode").alias("_overall_mode"),
-        ((F.col("_n") - F.col("_n_valid")) / F.col("_n")).alias("_rate"),
-    )
+    # Counting each text first keeps every later group as small as its number of distinct texts.
+    counts = ratings.groupBy(*k, group_col, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    value, n = F.col(value_col), F.col("_n")
+    most_frequent = F.min_by(value, F.when(value.isNotNull(), F.struct(-n, value)))
+    by_group = counts.groupBy(*k, group_col).agg(most_frequent.alias("_group_mode"))
+    totals = counts.groupBy(*k, value_col).agg(F.sum("_n").alias("_n"))
+    missing_share = F.coalesce(F.sum(F.when(value.isNull(), n)), F.lit(0)) / F.sum(n)
+    overall = totals.groupBy(*k).agg(most_frequent.alias("_overall_mode"), missing_share.alias("_rate"))
     joined = ratings.join(overall, k, "left").join(by_group, [*k, group_col], "left")
     missing = F.col(value_col).isNull()
     fillable = missing & (F.col("_rate") > 0) & (F.col("_rate") < high_missing)

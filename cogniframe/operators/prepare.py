@@ -30,8 +30,9 @@ def _stat_aggs(cols: list[str]) -> list:
         aggs += [
             F.median(x).alias(f"med_{c}"),
             F.count(x).alias(f"cnt_{c}"),
-            F.sum(x).alias(f"sum_{c}"),
-            F.sum(x * x).alias(f"sq_{c}"),
+            F.avg(x).alias(f"avg_{c}"),
+            F.var_pop(x).alias(f"var_{c}"),
+            (F.min(x) == F.max(x)).alias(f"same_{c}"),
         ]
     return aggs
 
@@ -42,12 +43,17 @@ def _finish_stats(stats: DataFrame, cols: list[str], keys: list[str]) -> DataFra
     n = F.col("_rows").cast("double")
     for c in cols:
         med = F.coalesce(F.col(f"med_{c}"), F.lit(0.0))
-        missing = n - F.col(f"cnt_{c}")
-        total = F.coalesce(F.col(f"sum_{c}"), F.lit(0.0)) + missing * med
-        squares = F.coalesce(F.col(f"sq_{c}"), F.lit(0.0)) + missing * med * med
-        mean = total / n
-        var = F.greatest(squares / n - mean * mean, F.lit(0.0))
-        out += [med.alias(f"med_{c}"), mean.alias(f"mean_{c}"), F.sqrt(var).alias(f"std_{c}")]
+        valid = F.col(f"cnt_{c}").cast("double")
+        own = F.coalesce(F.col(f"avg_{c}"), F.lit(0.0))
+        mean = (valid * own + (n - valid) * med) / n
+        # Variance of the valid values joined with that of the filled ones, which all equal the median.
+        spread = valid * (F.coalesce(F.col(f"var_{c}"), F.lit(0.0)) + (own - mean) * (own - mean)) + (n - valid) * (med - mean) * (med - mean)
+        constant = F.coalesce(F.col(f"same_{c}"), F.lit(True))
+        out += [
+            med.alias(f"med_{c}"),
+            F.when(constant, med).otherwise(mean).alias(f"mean_{c}"),
+            F.when(constant, F.lit(0.0)).otherwise(F.sqrt(spread / n)).alias(f"std_{c}"),
+        ]
     return stats.select(*out)
 
 

@@ -60,7 +60,6 @@ def start_workbook_ingest(
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.xlsx")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(landing)
     )
