@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cogniframe.llm.components import components
 from cogniframe.llm.store import stored
 from cogniframe.llm.words import Piece, distinct_within, mix, pieces, window_hashes, window_starts
+from cogniframe.session import discard
 
 SHINGLE = 5
 PERCENT = 80
@@ -78,20 +79,6 @@ def _first_shingles(docs: DataFrame, common: np.ndarray) -> DataFrame:
     return docs.select("text").mapInArrow(run, "key long, set_id long")
 
 
-def _profiles(docs: DataFrame) -> DataFrame:
-    def run(batches):
-        for batch in batches:
-            names, sizes = [], []
-            for piece in pieces(batch["text"]):
-                _, _, bounds, found = _named(piece)
-                names.append(found)
-                sizes.append(np.diff(bounds))
-            arrays = [batch["doc_id"], *(pa.array(np.concatenate(x) if x else [], pa.int64()) for x in (names, sizes))]
-            yield pa.record_batch(arrays, names=["doc_id", "set_id", "n_shingles"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, set_id long, n_shingles long")
-
-
 def _packed(point: np.ndarray) -> bytes:
     """A point's coordinates, in one byte each where they fit and else in four."""
     return point.astype(np.uint8 if point.max(initial=0) < 256 else np.int32).tobytes()
@@ -104,8 +91,8 @@ def _points(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.stack([np.frombuffer(r, np.uint8 if len(r) == GROUPS else np.int32).astype(np.int32) for r in rows])
 
 
-def _sets(docs: DataFrame) -> DataFrame:
-    """(set_id, n, counts, shingles): a set's size, its point and its sorted members."""
+def _profiles(docs: DataFrame) -> DataFrame:
+    """Every document's set: its name, size and point."""
 
     def run(batches):
         for batch in batches:
@@ -113,11 +100,23 @@ def _sets(docs: DataFrame) -> DataFrame:
                 owner, values, bounds, names = _named(piece)
                 cell = owner * GROUPS + (values % np.uint64(GROUPS)).astype(np.int64)
                 counts = np.bincount(cell, minlength=len(piece) * GROUPS).reshape(-1, GROUPS)
+                arrays = [batch["doc_id"].slice(piece.rows.start, len(piece)), pa.array(names), pa.array(np.diff(bounds), pa.int64()), pa.array([_packed(c) for c in counts], pa.binary())]
+                yield pa.record_batch(arrays, names=["doc_id", "set_id", "n_shingles", "counts"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, set_id long, n_shingles long, counts binary")
+
+
+def _sets(docs: DataFrame) -> DataFrame:
+    """(set_id, n, shingles): the sorted members of every set."""
+
+    def run(batches):
+        for batch in batches:
+            for piece in pieces(batch["text"]):
+                _, values, bounds, names = _named(piece)
                 data = [values[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
-                arrays = [pa.array(names), pa.array(np.diff(bounds), pa.int64()), pa.array([_packed(c) for c in counts], pa.binary()), pa.array(data, pa.binary())]
-                yield pa.record_batch(arrays, names=["set_id", "n", "counts", "shingles"])
+                yield pa.record_batch([pa.array(names), pa.array(np.diff(bounds), pa.int64()), pa.array(data, pa.binary())], names=["set_id", "n", "shingles"])
 
-    return docs.select("text").mapInArrow(run, "set_id long, n long, counts binary, shingles binary")
+    return docs.select("text").mapInArrow(run, "set_id long, n long, shingles binary")
 
 
 def similar(overlap: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -207,7 +206,7 @@ def _with(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b")
 
 
-def _allowed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _allowed(pairs: DataFrame, points: DataFrame) -> DataFrame:
     """The pairs whose points allow them to be similar."""
 
     def run(batches):
@@ -217,11 +216,14 @@ def _allowed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 keep = pa.array(similar(overlap, batch["a_n"].to_numpy(), batch["b_n"].to_numpy()))
                 yield pa.record_batch([batch["a"].filter(keep), batch["b"].filter(keep)], names=["a", "b"])
 
-    return _with(pairs, sets, "counts").mapInArrow(run, "a long, b long")
+    return _with(pairs, points, "counts").mapInArrow(run, "a long, b long")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose sets are similar."""
+def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, name: str) -> DataFrame:
+    """The pairs whose sets are similar; only the texts of these sets are read again."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    needed = classes.join(needed, "set_id").select(F.col("doc_id").alias("first_id"))
+    sets = stored(_sets(docs.join(needed, F.col("doc_id") == F.col("first_id")).select("text")), "shingle-sets")
 
     def run(batches):
         for batch in batches:
@@ -234,7 +236,9 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             keep = pa.array(similar(overlap, n, m), pa.bool_())
             yield pa.record_batch([batch["a"].filter(keep), batch["b"].filter(keep)], names=["a", "b"])
 
-    return _with(pairs, sets, "shingles").mapInArrow(run, "a long, b long")
+    found = stored(_with(pairs, sets, "shingles").mapInArrow(run, "a long, b long"), name)
+    discard(sets)
+    return found
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -248,22 +252,21 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     profiles = stored(_profiles(docs), "shingle-profiles")
     full = profiles.where("n_shingles > 0")
-    classes = full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    n_sets = classes.count()
+    classes = stored(full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "shingle-classes")
+    points = full.select("set_id", F.col("n_shingles").alias("n"), "counts").dropDuplicates(["set_id"])
+    points = stored(points, "shingle-points")
 
-    uses = _first_shingles(docs, np.empty(0, np.uint64)).groupBy("key").count().where(F.col("count") > max(16, n_sets // COMMON))
+    often = F.col("count") > max(16, classes.count() // COMMON)
+    uses = stored(_first_shingles(docs, np.empty(0, np.uint64)).groupBy("key").count().where(often), "common-shingles")
     common = uses.select("key").toPandas()["key"].to_numpy(np.int64).view(np.uint64)
     first = _first_shingles(docs, common)
     leader = F.min_by("set_id", F.xxhash64("set_id", F.pmod("key", F.lit(LEADERS))))
     keys = first.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), leader.alias("leader")).where("low < high")
     members = stored(first.join(keys.select("key", "leader"), "key").distinct(), "shared-shingles")
 
-    needed = classes.join(members.select("set_id").distinct(), "set_id", "left_semi").select(F.col("doc_id").alias("first_id"))
-    sets = stored(_sets(docs.join(needed, F.col("doc_id") == F.col("first_id")).select("text")), "shingle-sets")
-
     pair = F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")
-    led = stored(_allowed(members.where("set_id <> leader").select(*pair).distinct(), sets), "leader-pairs")
-    links = stored(_verified(led, sets), "leader-links")
+    led = stored(_allowed(members.where("set_id <> leader").select(*pair).distinct(), points), "leader-pairs")
+    links = _verified(led, docs, classes, "leader-links")
     joined = stored(components(links), "leader-components")
 
     placed = members.select("key", "set_id").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -272,15 +275,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     parts = F.ceil(F.col("size") / SLICE).cast("int")
     rows = placed.join(open_keys.select("key", parts.alias("parts")), "key").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts").cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    rows = rows.withColumns({"i": F.least("part", "other"), "j": F.greatest("part", "other")}).join(sets.select("set_id", "n", "counts"), "set_id")
+    rows = rows.withColumns({"i": F.least("part", "other"), "j": F.greatest("part", "other")}).join(points, "set_id")
     blocks = rows.select("key", "i", "j", "part", "set_id", "component", "n", "counts").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
     close = stored(_tree_pairs(blocks).distinct(), "further-pairs")
-    more = stored(_verified(close, sets), "further-links")
+    more = _verified(close, docs, classes, "further-links")
 
     whole = components(links.union(more)).withColumnRenamed("node", "set_id")
     named = classes.join(whole, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     named = stored(named, "set-components")
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(least, "component").select(F.col("set_id").alias("known"), "component_id")
-    out = profiles.join(named, (F.col("set_id") == F.col("known")) & (F.col("n_shingles") > 0), "left")
+    out = profiles.drop("counts").join(named, (F.col("set_id") == F.col("known")) & (F.col("n_shingles") > 0), "left")
     return out.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "set_id")
