@@ -107,18 +107,30 @@ def _profiles(docs: DataFrame) -> DataFrame:
 
 
 def _sets(docs: DataFrame) -> DataFrame:
-    """(set_id, n, shingles): the sorted members of every set."""
+    """(set_id, n, fine, shingles): the sorted members of every set, and a point with about two of them per coordinate."""
 
     def run(batches):
         for batch in batches:
             for piece in pieces(batch["text"]):
                 _, values, bounds, names = _named(piece)
                 data = [values[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
-                yield pa.record_batch([pa.array(names), pa.array(np.diff(bounds), pa.int64()), pa.array(data, pa.binary())], names=["set_id", "n", "shingles"])
+                fine = [_fine_point(values[a:b]).tobytes() for a, b in zip(bounds, bounds[1:])]
+                arrays = [pa.array(names), pa.array(np.diff(bounds), pa.int64()), pa.array(fine, pa.binary()), pa.array(data, pa.binary())]
+                yield pa.record_batch(arrays, names=["set_id", "n", "fine", "shingles"])
 
-    return docs.select("text").mapInArrow(run, "set_id long, n long, shingles binary")
+    return docs.select("text").mapInArrow(run, "set_id long, n long, fine binary, shingles binary")
 
 
+def _fine_point(values: np.ndarray) -> np.ndarray:
+    width = 1 << max(0, len(values) // 2 - 1).bit_length()
+    return np.bincount((values % np.uint64(width)).astype(np.int64), minlength=width).astype(np.uint16)
+
+
+def fine_bound(a: np.ndarray, b: np.ndarray) -> int:
+    """Summed coordinate minima of two points, the longer of which is folded to the width of the other."""
+    width = min(len(a), len(b))
+    return int(np.minimum(*(x.reshape(-1, width).sum(0, dtype=np.int64) for x in (a, b))).sum())
+
 def similar(overlap: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether an overlap of sets of sizes ``a`` and ``b`` makes them similar."""
     return 100 * overlap >= PERCENT * (a + b - overlap)
@@ -225,6 +237,15 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, name: str)
     needed = classes.join(needed, "set_id").select(F.col("doc_id").alias("first_id"))
     sets = stored(_sets(docs.join(needed, F.col("doc_id") == F.col("first_id")).select("text")), "shingle-sets")
 
+    def bound(batches):  # long sets need more groups to be told apart, which is still far less than their members
+        for batch in batches:
+            point = lambda x: np.frombuffer(x.as_py(), np.uint16)
+            overlap = np.array([fine_bound(point(a), point(b)) for a, b in zip(batch["a_data"], batch["b_data"])], np.int64)
+            keep = pa.array(similar(overlap, batch["a_n"].to_numpy(), batch["b_n"].to_numpy()), pa.bool_())
+            yield pa.record_batch([batch["a"].filter(keep), batch["b"].filter(keep)], names=["a", "b"])
+
+    pairs = stored(_with(pairs, sets, "fine").mapInArrow(bound, "a long, b long"), "bounded-pairs")
+
     def run(batches):
         for batch in batches:
             n, m = batch["a_n"].to_numpy(), batch["b_n"].to_numpy()
