@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cogniframe.llm import shape
-from cogniframe.llm.samples import per_class
+from cogniframe.llm.samples import labelled_texts
 from cogniframe.llm.words import pieces
 
 SAMPLE_PER_CLASS = 6000
@@ -150,9 +150,9 @@ def with_features(docs: DataFrame, *keep: str) -> DataFrame:
     return docs.select(*keep, "text").mapInArrow(run, ", ".join([*fields, "features array<double>"]))
 
 
-def train(labelled: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS) -> AdditiveModel:
-    """Fits on about ``sample_per_class`` rows (doc_id, text, quality) of each quality, 0 and 1."""
-    rows = per_class(labelled.where(F.col("quality").isin(0, 1)), "quality", sample_per_class)
+def train(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS) -> AdditiveModel:
+    """Fits on the texts of about ``sample_per_class`` documents that ``labels`` (doc_id, quality) gives each quality, 0 and 1."""
+    rows = labelled_texts(docs, labels.where(F.col("quality").isin(0, 1)), "quality", sample_per_class)
     sample: pd.DataFrame = with_features(rows, "doc_id", "quality").orderBy("doc_id").toPandas()
     x = np.stack(sample["features"]) if len(sample) else np.empty((0, len(shape.FEATURES) + 1))
     return AdditiveModel.fit(x, sample["quality"].to_numpy(np.float64))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cogniframe.llm import shape
-from cogniframe.llm.samples import per_class
+from cogniframe.llm.samples import labelled_texts
 from cogniframe.llm.words import pieces
 
 SAMPLE_PER_CLASS = 1000
@@ -137,9 +137,9 @@ def _line_features(docs: DataFrame, label: str) -> DataFrame:
     return docs.select("doc_id", label, "text").mapInArrow(run, "doc_id long, good int, lines binary")
 
 
-def train(labelled: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS) -> LineField:
-    """Fits on about ``sample_per_class`` rows (doc_id, text, quality) of each quality, 0 and 1."""
-    rows = per_class(labelled.where(F.col("quality").isin(0, 1)), "quality", sample_per_class)
+def train(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS) -> LineField:
+    """Fits on the texts of about ``sample_per_class`` documents that ``labels`` (doc_id, quality) gives each quality, 0 and 1."""
+    rows = labelled_texts(docs, labels.where(F.col("quality").isin(0, 1)), "quality", sample_per_class)
     sample: pd.DataFrame = _line_features(rows, "quality").orderBy("doc_id").toPandas()
     x = np.frombuffer(b"".join(sample["lines"]), np.float64).reshape(-1, WIDTH)
     first = np.concatenate([[0], np.cumsum([len(v) // (8 * WIDTH) for v in sample["lines"]])]).astype(int)

@@ -23,15 +23,10 @@ def language_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
-def _labelled(spark: SparkSession, folder: str) -> DataFrame:
-    labels = read_table(spark, folder, "labels").select("doc_id", "quality")
-    return read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
-
-
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts and rule outcome of every document, with its boilerplate lines."""
-    field = lines.train(_labelled(spark, folder))
-    return lines.judge_documents(read_table(spark, folder, "documents"), field)
+    docs = read_table(spark, folder, "documents")
+    return lines.judge_documents(docs, lines.train(docs, read_table(spark, folder, "labels")))
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,8 +37,9 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from four fifths of the labelled ones."""
     held_out = fold("doc_id", 5) == 0
-    model = gam.train(_labelled(spark, folder).where(~held_out))
-    scored = gam.score_quality(read_table(spark, folder, "documents"), model)
+    docs = read_table(spark, folder, "documents")
+    model = gam.train(docs, read_table(spark, folder, "labels").where(~held_out))
+    scored = gam.score_quality(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

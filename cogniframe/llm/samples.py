@@ -22,3 +22,13 @@ def per_class(rows: DataFrame, label: str, size: int) -> DataFrame:
     for value, n in counts.items():
         keep = keep | ((F.col(label) == F.lit(value)) & (draw < size / n))
     return rows.where(keep)
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
+    """(doc_id, text, ``label``) of about ``size`` labelled documents of every value of ``label``.
+
+    The choice is made among the labels, so only the chosen ids, bounded by ``size``,
+    go to every task and no text is shuffled. A label given twice counts once.
+    """
+    chosen = per_class(labels.select("doc_id", label).distinct(), label, size)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
