@@ -52,7 +52,8 @@ def _integers(vectors: DataFrame, is_query: Column) -> DataFrame:
 def _packed(rows: DataFrame, size: int, keys: list[str]) -> DataFrame:
     """Packs rows into blocks of about ``size``, longest vector first, one row per block."""
     parts = rows.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias("parts"))
-    dealt = rows.join(parts, keys).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
+    # One row per width and length class. Sent to every task, it leaves the rows of a common class to be dealt by block.
+    dealt = rows.join(F.broadcast(parts), keys).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
     by = [*keys, "part"]
 
     def pack(table: pa.Table) -> pa.Table:
