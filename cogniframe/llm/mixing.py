@@ -40,14 +40,15 @@ def _traits(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_topics(docs: DataFrame, topics: int = TOPICS, sample: int = TOPIC_SAMPLE) -> np.ndarray:
-    """Centres of ``topics`` clusters of texts, from the ``sample`` documents with the lowest hashes."""
+    """Centres of ``topics`` clusters of texts, from about ``sample`` documents chosen by a hash of their ids."""
 
     def run(batches):
         for batch in batches:
             x = _traits(batch["text"])[1]
             yield pa.record_batch([batch["doc_id"], pa.array([r.tobytes() for r in x], pa.binary())], names=["doc_id", "traits"])
 
-    chosen = docs.select("doc_id", "text").where("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003.0
+    chosen = docs.select("doc_id", "text").where(F.col("text").isNotNull() & (draw < sample / max(docs.count(), 1)))
     frame = chosen.mapInArrow(run, "doc_id long, traits binary").toPandas().sort_values(["doc_id", "traits"])
     x = np.frombuffer(b"".join(frame["traits"]), np.float64).reshape(-1, 6)
     if not len(x):
