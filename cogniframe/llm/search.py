@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from cogniframe.llm.store import stored
 
 BLOCK, QUERY_BLOCK = 4096, 1024
+#: Blocks of vectors that one group of rows holds while all queries pass by.
+SLICE = 8
 UNIT = 1024.0
 CLASSES_PER_OCTAVE = 8
 COSINE_SWITCH = 0.6
@@ -172,8 +174,13 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
     )
     place = F.struct("class", "part")
     longest = blocks.groupBy("width").agg(F.max_by(place, F.struct("longest", "n", place)).alias("top")).select("width", "top.*")
-    bounds = stored(_first_bounds(queries.join(blocks.join(longest, ["width", "class", "part"]), "width"), k), "search-bounds")
-    pairs = queries.join(bounds, ["width", "query_part"]).join(blocks, "width").where(F.col("query_longest") * F.col("longest") * (1 + SLACK) >= F.col("least"))
+    first = F.broadcast(blocks.join(longest, ["width", "class", "part"]))  # one block per width
+    bounds = stored(_first_bounds(queries.join(first, "width"), k), "search-bounds")
+    # All vectors may have one width, so blocks are dealt over slices and each slice gets its own copy of the queries.
+    slices = F.broadcast(blocks.groupBy("width").agg(F.ceil(F.count(F.lit(1)) / SLICE).cast("int").alias("slices")))
+    asked = queries.join(bounds, ["width", "query_part"]).join(slices, "width").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    dealt = blocks.join(slices, "width").withColumn("slice", F.pmod(F.xxhash64("class", "part"), "slices").cast("int")).drop("slices")
+    pairs = asked.drop("slices").join(dealt, ["width", "slice"]).where(F.col("query_longest") * F.col("longest") * (1 + SLACK) >= F.col("least"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = _matches(pairs, k).distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
