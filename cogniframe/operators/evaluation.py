@@ -88,6 +88,20 @@ def leaderboard(scores: DataFrame, split: str = "test", rank_metric: str = "f1_m
     )
 
 
+def chart_scores(scores: DataFrame, split: str = "test") -> DataFrame:
+    """Fold scores of the charted metrics of both score tables, with the names that charts show.
+
+    Repeated rows count once and null values are dropped; a score needs no
+    partner in the other table.
+    """
+    datasets = F.when(F.col("dataset") == "mean", "Media").when(F.col("dataset") == "median", "Mediana")
+    metrics = F.when(F.col("metric") == "f1_macro", "F1 Macro").when(F.col("metric") == "balanced_accuracy", "Balanced Accuracy")
+    kept = scores.where((F.col("split") == split) & datasets.isNotNull() & metrics.isNotNull())
+    return distinct_scores(kept).select(
+        "experiment_id", datasets.alias("dataset"), "model", metrics.alias("metric"), "repeat", "fold", "value"
+    )
+
+
 def overfit_gap(scores: DataFrame, metric: str = "f1_macro", warn: float = 0.15) -> DataFrame:
     """Mean train minus mean test score per run, dataset and model, flagged above ``warn``."""
     s = distinct_scores(scores).where(F.col("metric") == metric)

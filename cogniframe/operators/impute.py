@@ -90,6 +90,36 @@ def fill_group_median(
     )
 
 
+def fill_group_or_overall_median(
+    df: DataFrame,
+    columns: list[str],
+    group_col: str = "dc",
+    high_missing: float = HIGH_MISSING,
+) -> DataFrame:
+    """Fills nulls with the group median, or the column median where the group has no value.
+
+    Columns with a null share of ``high_missing`` or more keep their nulls.
+    ``<column>_missing`` is 1 where a value was null, filled or not.  Both
+    medians are those of the values before filling.
+    """
+    # One row: the null counts and medians of the few columns.
+    totals = df.agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in columns],
+        *[F.median(c).alias(f"_median_{c}") for c in columns],
+    ).first()
+    fillable = {c: totals[f"_median_{c}"] for c in columns if totals["_n"] and totals[f"_null_{c}"] / totals["_n"] < high_missing}
+    per_group = df.groupBy(F.col(group_col).alias("_group")).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.median(c).alias(f"_fill_{c}") for c in fillable]
+    )
+    joined = df.join(per_group, F.col(group_col).eqNullSafe(F.col("_group")), "left")
+    filled = {c: F.coalesce(F.col(c), F.col(f"_fill_{c}"), F.lit(overall)).cast(df.schema[c].dataType) for c, overall in fillable.items()}
+    return joined.select(
+        *[filled[c].alias(c) if c in filled else F.col(c) for c in df.columns],
+        *[F.col(c).isNull().cast("int").alias(f"{c}_missing") for c in columns],
+    )
+
+
 def fill_median(df: DataFrame, columns: list[str]) -> DataFrame:
     """Fills nulls of each column with the median of its non-null values over all rows.
 

@@ -50,6 +50,11 @@ def compare_datasets(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.compare_datasets(Tables(spark, folder).cv_scores)
 
 
+def unpivot_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Test scores by metric with readable names, as the charts comparing score tables read them."""
+    return evaluation.chart_scores(Tables(spark, folder).cv_scores)
+
+
 def prediction_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Validated, deduplicated out-of-fold predictions."""
     return ingest_predictions(Tables(spark, folder).oof_predictions, job_dir(spark, "prediction_ingest"))

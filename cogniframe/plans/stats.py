@@ -13,9 +13,11 @@ from pyspark.sql.window import Window
 
 from cogniframe.operators import describe, impute, profile, ranks
 from cogniframe.operators.scores import numeric_columns
+from cogniframe.operators.sheets import SHEET
 from cogniframe.plans.etl import ReportFrames
 from cogniframe.preset import DOMAINS
 from cogniframe.session import job_dir, materialize
+from cogniframe.sources.tables import Tables
 
 DOMAIN_COLUMNS = list(DOMAINS)
 
@@ -155,6 +157,35 @@ def dunn_posthoc(spark: SparkSession, folder: str) -> DataFrame:
     return ranks.dunn(long, significant)
 
 
+def cohort_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """The scores that enter the rank tests, per domain and diagnosis group."""
+    long = describe.long_values(_mean_table(spark, folder), DOMAIN_COLUMNS, [*SHEET, "dc"], "domain")
+    return ranks.tested_rows(long, "domain", "dc").select("domain", *SHEET, "dc", F.col("value").alias("score"))
+
+
+def significance_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Domains ranked by how strongly they separate the diagnosis groups, after median filling.
+
+    A p-value can be too small to represent, so H gives the order; all domains
+    share the same groups.  Domains without an H come last.
+    """
+    tests = ranks.kruskal_wallis(_domain_long(impute.fill_median(_mean_table(spark, folder), numeric_columns())))
+    # One row per domain: the ranking window runs over that short list.
+    w = Window.partitionBy().orderBy(F.col("h").desc_nulls_last(), "variable")
+    return tests.select(F.col("variable").alias("domain"), "h", "neglog_p", "significant", F.row_number().over(w).cast("int").alias("rank"))
+
+
+def impute_group_median(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score table with group medians, else column medians, in domains under 30% missing, and missing flags."""
+    return impute.fill_group_or_overall_median(_mean_table(spark, folder), DOMAIN_COLUMNS)
+
+
+def preset_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Tests that a layout carries but no domain scores, and the reverse."""
+    tables = Tables(spark, folder)
+    return profile.preset_coverage(tables.layout_tests, tables.domain_tests)
+
+
 def group_difference(table: DataFrame, columns: list[str], output_dir: str | None = None) -> DataFrame:
     """Group-difference report of a score table: tests, effect sizes and post-hoc pairs.
 
