@@ -1,14 +1,18 @@
 """Removes passages of several lines that occur in more than one place.
 
-A rolling hash over the hashes of neighbouring lines decides where a text is cut:
-after each line where it is lower than on both sides. The cuts so move with the
-content, every two to three lines, and a passage is cut alike wherever it stands. Chunks
-of two or more lines that occur again are compared byte by byte and removed, except
-for the first occurrence in the document with the smallest id.
+A passage has at least two lines and eight words. Two kinds of runs of lines are
+looked up. Chunks follow a rolling hash over the hashes of neighbouring lines, which
+cuts a text after each line where it is lower than on both sides, so a long passage is
+cut alike wherever it stands. Windows are the shortest passages from every line on and
+up to every line. They find the passages that hold no whole chunk, and the first and
+last lines of the others: each line of a passage lies in a window within that passage.
+Runs that occur again are removed, except for the first occurrence in the document
+with the smallest id.
 """
 
 from __future__ import annotations
 
+from hashlib import blake2b
 from itertools import pairwise
 
 import numpy as np
@@ -18,36 +22,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cogniframe.llm.store import stored
-from cogniframe.llm.words import Piece, mix, pieces, span_hashes
+from cogniframe.llm.words import Piece, mix, pieces, run_hashes, span_hashes
 
 MIN_LINES, MIN_WORDS = 2, 8
+KEY_BYTES = 16
 
 
-def chunks(piece: Piece) -> list[list[tuple[int, int]]]:
-    """Byte spans of every text's chunks, each of whole lines with their line feeds."""
+def chunks(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
+    """First line of every chunk, and the line after its last; lines count through the piece."""
     starts, ends, first = piece.lines()
     hashes = span_hashes(piece.data, starts, ends)
     before = np.zeros_like(hashes)
     before[1:] = hashes[:-1]
     before[first[:-1]] = 0
     rolling = mix(hashes + before * np.uint64(0x9E3779B97F4A7C15))
-    cut = np.zeros(len(rolling), bool)
-    cut[1:-1] = (rolling[1:-1] < rolling[:-2]) & (rolling[1:-1] < rolling[2:])
-    out = []
-    for a, b in pairwise(first.tolist()):
-        last = np.flatnonzero(cut[a + 1 : b - 1]) + a + 1
-        bounds = [int(starts[a]), *starts[last + 1].tolist(), int(ends[b - 1])]
-        out.append(list(pairwise(bounds)))
-    return out
+    cut = np.zeros(len(rolling) + 1, bool)
+    cut[2:-2] = (rolling[1:-2] < rolling[:-3]) & (rolling[1:-2] < rolling[2:-1]) if len(rolling) > 3 else False
+    cut[first] = True
+    bounds = np.flatnonzero(cut)
+    return bounds[:-1], bounds[1:]
 
 
-def _passages(data: bytes, spans: list[tuple[int, int]]) -> list[bytes | None]:
-    """A chunk's bytes without the last line feed; None for one too short to judge."""
-    out = []
-    for a, b in spans:
-        text = data[a:b].removesuffix(b"\n")
-        out.append(text if text.count(b"\n") + 1 >= MIN_LINES and len(text.split()) >= MIN_WORDS else None)
-    return out
+def windows(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shortest passages from every line on and up to every line, given the number of words before each line and in all."""
+    n = len(words) - 1
+    line = np.arange(n)
+    after = np.maximum(line + MIN_LINES, np.searchsorted(words, words[:-1] + MIN_WORDS))
+    before = np.minimum(line + 1 - MIN_LINES, np.searchsorted(words, words[1:] - MIN_WORDS, "right") - 1)
+    return np.concatenate([line, before]), np.concatenate([after, line + 1])
+
+
+def passages(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first line, line after the last, and key of all chunks and windows that are passages, in order.
+
+    Keys derive from 128-bit digests of the lines, so that only equal lines have equal keys.
+    """
+    starts, ends, first = piece.lines()
+    words = np.append(np.searchsorted(piece.starts, starts), len(piece.starts))
+    a, b = (np.concatenate(x) for x in zip(chunks(piece), windows(words)))
+    inside = (a >= 0) & (b <= len(starts))
+    a, b = a[inside], b[inside]
+    owner = np.searchsorted(first, a, "right") - 1
+    good = (b <= first[owner + 1]) & (b - a >= MIN_LINES) & (words[b] - words[a] >= MIN_WORDS)
+    a, b = np.divmod(np.unique(a[good] * (len(starts) + 1) + b[good]), len(starts) + 1)
+    data = piece.data.tobytes()
+    digests = b"".join(blake2b(data[x:y], digest_size=KEY_BYTES).digest() for x, y in zip(starts.tolist(), ends.tolist()))
+    halves = np.frombuffer(digests, np.uint64).reshape(-1, 2)
+    keys = np.column_stack([run_hashes(halves[:, k], a, b) for k in (0, 1)])
+    return np.searchsorted(first, a, "right") - 1, a, b, np.ascontiguousarray(keys).view(f"V{KEY_BYTES}").ravel()
+
+
+def _copies(a: list[int], b: list[int], keys: list[bytes], doomed: set[bytes]) -> list[tuple[int, int]]:
+    """Runs of lines to remove from one text: doomed ones, and those that stand before in full."""
+    ended: dict[bytes, int] = {}
+    return [(x, y) for x, y, key in zip(a, b, keys) if key in doomed or ended.setdefault(key, y) <= x]
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -58,24 +86,18 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     are. Rows that share an id share their passages and are treated alike.
     """
 
-    def cut(batches):
+    def find(batches):
         for batch in batches:
-            ids, texts = [], []
+            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             for piece in pieces(batch["text"]):
-                data = piece.data.tobytes()
-                own = batch["doc_id"].slice(piece.rows.start, len(piece)).to_pylist()
-                for doc_id, spans in zip(own, chunks(piece)):
-                    found = {t for t in _passages(data, spans) if t is not None}
-                    ids += [doc_id] * len(found)
-                    texts += sorted(found)
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(texts, pa.binary())], names=["doc_id", "passage"])
-
-    found = docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, passage binary")
-    # Grouping by the passage itself compares the bytes.
+                owner, _, _, keys = passages(piece)
+                offsets = np.arange(len(keys) + 1, dtype=np.int32) * KEY_BYTES
+                column = pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(offsets), pa.py_buffer(keys.tobytes())])
+                yield pa.record_batch([pa.array(ids[piece.rows][owner], pa.int64()), column], names=["doc_id", "passage"])
+
+    found = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(find, "doc_id long, passage binary")
     repeated = stored(found.groupBy("passage").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last")).where("keeper < last"), "repeated-passages")
-    keyed = repeated.select(F.xxhash64("passage").alias("key"), "passage", "keeper")
-    places = found.select("doc_id", F.xxhash64("passage").alias("key"))
-    doomed = places.join(keyed, "key").where("doc_id > keeper").groupBy("doc_id").agg(F.collect_set("passage").alias("doomed"))
+    doomed = found.join(repeated, "passage").where("doc_id > keeper").groupBy("doc_id").agg(F.collect_set("passage").alias("doomed"))
     doomed = stored(doomed, "removed-passages")
 
     counted = "removed_lines"
@@ -88,18 +110,17 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         for batch in batches:
             doomed, texts, removed = batch[extra].to_pylist(), [], []
             for piece in pieces(batch["text"]):
-                data = piece.data.tobytes()
-                for i, spans in enumerate(chunks(piece)):
+                starts, ends, first = piece.lines()
+                owner, a, b, keys = passages(piece)
+                a, b, keys = a.tolist(), b.tolist(), keys.tolist()
+                for i, (low, high) in enumerate(pairwise(np.searchsorted(owner, np.arange(len(piece) + 1)).tolist())):
                     row = piece.rows.start + i
-                    whole = batch["text"][row]
-                    bad, seen, parts, n = set(doomed[row] or ()), set(), [], 0
-                    for (a, b), passage in zip(spans, _passages(data, spans)):
-                        if passage is not None and (passage in bad or passage in seen):
-                            n += passage.count(b"\n") + 1
-                            continue
-                        seen.add(passage)
-                        parts.append(data[a:b])
-                    texts.append(b"".join(parts).removesuffix(b"\n").decode() if n else whole.as_py())
+                    gone = np.zeros(first[i + 1] - first[i], bool)
+                    for x, y in _copies(a[low:high], b[low:high], keys[low:high], set(doomed[row] or ())):
+                        gone[x - first[i] : y - first[i]] = True
+                    n = int(gone.sum())
+                    left = first[i] + np.flatnonzero(~gone) if n else ()
+                    texts.append(b"\n".join(piece.data[starts[k] : ends[k]].tobytes() for k in left).decode() if n else batch["text"][row].as_py())
                     removed.append(n)
             new = pa.array(texts, pa.string())
             columns = {c: batch[c] for c in keep} | {"text": new}

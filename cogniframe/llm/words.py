@@ -145,6 +145,13 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of every run ``[start, end)`` of consecutive hashes; runs may overlap."""
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _power("up", _BASE, len(hashes)), out=total[1:])
+    return mix((total[ends] - total[starts]) * _power("down", _INVERSE, len(hashes) + 1)[starts] + (ends - starts).astype(np.uint64))
+
+
 def window_starts(first: np.ndarray, size: int) -> np.ndarray:
     """Whether a run of ``size`` words starts at each word and stays within its text."""
     n = int(first[-1])
