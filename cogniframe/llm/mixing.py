@@ -11,6 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +20,10 @@ from cogniframe.llm.store import stored
 from cogniframe.llm.words import pieces, sums
 
 DIMENSIONS = ("source", "lang", "topic")
-#: Values with less than this share of the tokens are mixed as one, so there are at most 200 per dimension.
-LEAST_SHARE = 1 / 200
 #: Target shares are the observed ones to this power, scaled to add up to one: 1 keeps them, 0 makes them equal.
 TEMPERING = {"source": 0.7, "lang": 0.7, "topic": 0.8}
 TOPICS, TOPIC_SAMPLE = 6, 5000
 ROUNDS, TOLERANCE = 500, 1e-9
-OTHER = "(other)"
 
 
 def _traits(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -105,6 +103,81 @@ def calibrate(tokens: np.ndarray, weights: np.ndarray, share: float) -> np.ndarr
     return np.where(tokens > 0, np.minimum(1, high * ratio), 1.0)
 
 
+def _tempered(tokens: pd.Series, power: float) -> dict[str, float]:
+    """Target share of every value, from the tokens by value."""
+    raised = tokens.astype(float) ** power
+    return (raised / raised.sum()).to_dict()
+
+
+def _to_sources(batch: pa.RecordBatch, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pair and weight of each cell of the batch's sources, with ``factors`` by pair and every source scaled to its target."""
+    cells, lengths = batch["cells"].flatten(), pc.list_value_length(batch["cells"]).to_numpy()
+    pair = cells.field("pair").to_numpy()
+    weights = cells.field("tokens").to_numpy() * factors[pair]
+    now = np.add.reduceat(weights, np.cumsum(lengths) - lengths)
+    return pair, weights * np.repeat(np.where(now > 0, batch["target"].to_numpy() / np.where(now > 0, now, 1), 0.0), lengths)
+
+
+def rake_sources(cells: DataFrame, tempering: dict[str, float] = TEMPERING) -> DataFrame:
+    """(source, lang, topic, tokens, share) of all ``cells`` with tokens, ``share`` being the raked one.
+
+    Every source, language and topic has a target of its own. Sources can be many, so
+    Spark scales them; what it adds up by language and topic is then scaled by ``rake``.
+    """
+    spark, cells = cells.sparkSession, cells.where("tokens > 0")
+    pairs = cells.groupBy("lang", "topic").agg(F.sum("tokens").alias("tokens")).toPandas().sort_values(["lang", "topic"], ignore_index=True)
+    targets = {n: _tempered(pairs.groupby(n)["tokens"].sum(), tempering[n]) for n in ("lang", "topic")}
+    names = pairs[["lang", "topic"]].assign(pair=np.arange(len(pairs)))
+    coded = cells.join(F.broadcast(spark.createDataFrame(names, "lang string, topic string, pair int")), ["lang", "topic"])
+    raised = F.pow(F.sum("tokens").cast("double"), F.lit(tempering["source"]))
+    sources = stored(coded.groupBy("source").agg(raised.alias("raised"), F.sort_array(F.collect_list(F.struct("pair", "tokens"))).alias("cells")), "mixing-sources")
+    whole = sources.agg(F.sum("raised")).first()[0] or 1.0
+    sources = sources.select("source", (F.col("raised") / whole).alias("target"), "cells")
+
+    factors, before, step = np.ones(len(pairs)), None, np.ones(len(pairs))
+    for _ in range(ROUNDS if len(pairs) else 0):
+
+        def run(batches, factors=factors, before=before):
+            total, change = np.zeros(len(factors)), 0.0 if before is not None else np.inf
+            for batch in batches:
+                if batch.num_rows:
+                    pair, weights = _to_sources(batch, factors)
+                    total += np.bincount(pair, weights, len(factors))
+                    if before is not None:
+                        change = max(change, np.abs(weights - _to_sources(batch, before)[1]).max())
+            yield pa.record_batch([pa.array([total.tobytes()]), pa.array([change])], names=["total", "change"])
+
+        parts = sources.mapInArrow(run, "total binary, change double").collect()
+        now = np.sum([np.frombuffer(r["total"]) for r in parts], axis=0)
+        step = np.where(now > 0, rake(pairs.assign(tokens=now), targets) / np.where(now > 0, now, 1), 0.0)
+        before, factors = factors, factors * step / (factors * step).max()
+        if max(r["change"] for r in parts) < TOLERANCE:
+            break
+
+    def finish(batches):
+        for batch in batches:
+            if batch.num_rows:
+                pair, weights = _to_sources(batch, before)
+                source = batch["source"].take(pc.list_parent_indices(batch["cells"]))
+                named = [pa.array(names[n].to_numpy()[pair], pa.string()) for n in ("lang", "topic")]
+                yield pa.record_batch([source, *named, batch["cells"].flatten().field("tokens"), pa.array(weights * step[pair])], names=["source", "lang", "topic", "tokens", "share"])
+
+    return stored(sources.mapInArrow(finish, "source string, lang string, topic string, tokens long, share double"), "mixing-weights")
+
+
+def _height(raked: DataFrame, share: float) -> float:
+    """The factor from a cell's ratio of raked share to tokens to its sampling probability.
+
+    Cells whose ratios agree to a ten-thousandth are added up before ``calibrate``, which
+    moves the expected part of the tokens by less than that.
+    """
+    level = F.round(F.log(F.col("share") / F.col("tokens")), 4).alias("level")
+    levels = raked.groupBy(level).agg(F.sum("tokens").alias("tokens"), F.sum("share").alias("share")).toPandas().sort_values("level")
+    tokens, shares = levels["tokens"].to_numpy(np.float64), levels["share"].to_numpy(np.float64)
+    live = shares > 0
+    return float((calibrate(tokens, shares, share)[live] * tokens[live] / shares[live]).max(initial=0))
+
+
 def mix(docs: DataFrame, share: float = 0.7, tempering: dict[str, float] = TEMPERING) -> DataFrame:
     """(doc_id, n_tokens, topic, weight, probability, sampled) of every document.
 
@@ -114,23 +187,12 @@ def mix(docs: DataFrame, share: float = 0.7, tempering: dict[str, float] = TEMPE
     or language counts as a value of its own; documents without words have weight 1.
     """
     measured = stored(with_topics(docs, fit_topics(docs)), "mixing-documents")
-    total = measured.agg(F.sum("n_tokens")).first()[0] or 0
-    groups, targets = {}, {}
-    for name in DIMENSIONS:
-        value = F.coalesce(F.col(name), F.lit("(none)"))
-        shares = measured.groupBy(value.alias("value")).agg(F.sum("n_tokens").alias("n")).where(F.col("n") >= max(total * LEAST_SHARE, 1))
-        named = {r["value"]: r["n"] / total for r in shares.collect()}
-        groups[name] = F.when(value.isin(list(named)), value).otherwise(OTHER) if named else F.lit(OTHER)
-        rest = 1 - sum(named.values())
-        raised = {k: v ** tempering[name] for k, v in named.items()} | ({OTHER: rest ** tempering[name]} if rest > 1e-12 else {OTHER: 0.0})
-        targets[name] = {k: v / (sum(raised.values()) or 1.0) for k, v in raised.items()}
-    grouped = measured.select("doc_id", "n_tokens", "topic", *(g.alias(f"{n}_group") for n, g in groups.items()))
-    keys = [f"{n}_group" for n in DIMENSIONS]
-    cells = grouped.groupBy(*keys).agg(F.sum("n_tokens").alias("tokens")).toPandas().sort_values(keys, ignore_index=True)
-    tokens = cells["tokens"].to_numpy(np.float64)
-    weights = rake(cells, {f"{n}_group": t for n, t in targets.items()})
-    cells["weight"] = np.where(tokens > 0, weights * max(total, 1) / np.maximum(tokens, 1), 1.0)
-    cells["probability"] = calibrate(tokens, weights, share)
-    table = docs.sparkSession.createDataFrame(cells[[*keys, "weight", "probability"]], ", ".join([*(f"{k} string" for k in keys), "weight double", "probability double"]))
+    named = measured.select("doc_id", "n_tokens", *(F.coalesce(n, F.lit("(none)")).alias(n) for n in DIMENSIONS))
+    cells = stored(named.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")), "mixing-cells")
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    raked = rake_sources(cells, tempering)
+    ratio = F.col("share") / F.col("tokens")
+    table = raked.select(*DIMENSIONS, (ratio * float(total)).alias("weight"), F.least(F.lit(1.0), ratio * _height(raked, share)).alias("probability"))
     draw = (F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit("mixing")), 11)) / float(1 << 53)
-    return grouped.join(F.broadcast(table), keys).select("doc_id", "n_tokens", "topic", "weight", "probability", (draw < F.col("probability")).alias("sampled"))
+    found = named.join(table, list(DIMENSIONS), "left").fillna(1.0, ["weight", "probability"])
+    return found.select("doc_id", "n_tokens", "topic", "weight", "probability", (draw < F.col("probability")).alias("sampled"))
