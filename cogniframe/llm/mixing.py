@@ -22,7 +22,7 @@ from cogniframe.llm.words import pieces, sums
 DIMENSIONS = ("source", "lang", "topic")
 #: Target shares are the observed ones to this power, scaled to add up to one: 1 keeps them, 0 makes them equal.
 TEMPERING = {"source": 0.7, "lang": 0.7, "topic": 0.8}
-TOPICS, TOPIC_SAMPLE = 6, 5000
+TOPICS = 6
 ROUNDS, TOLERANCE = 500, 1e-9
 
 
@@ -37,41 +37,68 @@ def _traits(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(words), np.concatenate(rows)) if rows else (np.empty(0, np.int64), np.empty((0, 6)))
 
 
-def fit_topics(docs: DataFrame, topics: int = TOPICS, sample: int = TOPIC_SAMPLE) -> np.ndarray:
-    """Centres of ``topics`` clusters of texts, from about ``sample`` documents chosen by a hash of their ids."""
+def with_traits(docs: DataFrame) -> DataFrame:
+    """(doc_id, source, lang, n_tokens, traits) of every document; tokens are words, and a null text has null traits."""
 
     def run(batches):
         for batch in batches:
-            x = _traits(batch["text"])[1]
-            yield pa.record_batch([batch["doc_id"], pa.array([r.tobytes() for r in x], pa.binary())], names=["doc_id", "traits"])
-
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003.0
-    chosen = docs.select("doc_id", "text").where(F.col("text").isNotNull() & (draw < sample / max(docs.count(), 1)))
-    frame = chosen.mapInArrow(run, "doc_id long, traits binary").toPandas().sort_values(["doc_id", "traits"])
-    x = np.frombuffer(b"".join(frame["traits"]), np.float64).reshape(-1, 6)
-    if not len(x):
+            words, x = _traits(batch["text"])
+            traits = pa.array([r.tobytes() for r in x], pa.binary())
+            traits = pc.if_else(batch["text"].is_null(), pa.scalar(None, pa.binary()), traits)
+            yield pa.record_batch([batch["doc_id"], batch["source"], batch["lang"], pa.array(words, pa.int64()), traits], names=["doc_id", "source", "lang", "n_tokens", "traits"])
+
+    return docs.select("doc_id", "source", "lang", "text").mapInArrow(run, "doc_id long, source string, lang string, n_tokens long, traits binary")
+
+
+def _distances(traits: pa.Array, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of traits, and their squared distances to all centres; null traits are zeros."""
+    x = np.frombuffer(b"".join(traits.fill_null(bytes(48)).to_pylist()), np.float64).reshape(-1, 6)
+    return x, ((x[:, None] - centres) ** 2).sum(2)
+
+
+def fit_topics(measured: DataFrame, topics: int = TOPICS) -> np.ndarray:
+    """Centres of ``topics`` clusters of all texts, from their traits."""
+    known = measured.select("doc_id", "traits").where("traits is not null")
+    start = known.orderBy("doc_id", "traits").first()
+    if start is None:
         return np.zeros((1, 6))
-    centres = x[:1]
+    centres = np.frombuffer(start["traits"]).reshape(1, 6)
     while len(centres) < topics:  # each next centre is the row farthest from those chosen
-        far = ((x[:, None] - centres) ** 2).sum(2).min(1)
-        centres = np.vstack([centres, x[far.argmax()]])
+
+        def distant(batches, centres=centres):
+            for batch in batches:
+                far = _distances(batch["traits"], centres)[1].min(1)
+                yield pa.record_batch([batch["doc_id"], batch["traits"], pa.array(far)], names=["doc_id", "traits", "far"])
+
+        rows = known.mapInArrow(distant, "doc_id long, traits binary, far double")
+        centres = np.vstack([centres, np.frombuffer(rows.orderBy(F.desc("far"), "doc_id", "traits").first()["traits"])])
     for _ in range(30):
-        nearest = ((x[:, None] - centres) ** 2).sum(2).argmin(1)
-        centres = np.array([x[nearest == k].mean(0) if (nearest == k).any() else c for k, c in enumerate(centres)])
+
+        def add_up(batches, centres=centres):
+            total = np.zeros((len(centres), 7))
+            for batch in batches:
+                x, distances = _distances(batch["traits"], centres)
+                total += np.eye(len(centres))[distances.argmin(1)].T @ np.column_stack([x, np.ones(len(x))])
+            yield pa.record_batch([pa.array([total.tobytes()])], names=["total"])
+
+        total = np.sum([np.frombuffer(r["total"]) for r in known.mapInArrow(add_up, "total binary").collect()], axis=0).reshape(-1, 7)
+        # Rounded, since the last digits depend on the order in which rows are added.
+        moved = np.where(total[:, 6:] > 0, np.round(total[:, :6] / np.maximum(total[:, 6:], 1), 12), centres)
+        if (moved == centres).all():
+            break
+        centres = moved
     return centres
 
 
-def with_topics(docs: DataFrame, centres: np.ndarray) -> DataFrame:
-    """(doc_id, source, lang, topic, n_tokens) of every document; tokens are words."""
+def with_topics(measured: DataFrame, centres: np.ndarray) -> DataFrame:
+    """(doc_id, source, lang, topic, n_tokens) of every document."""
 
     def run(batches):
         for batch in batches:
-            words, x = _traits(batch["text"])
-            nearest = ((x[:, None] - centres) ** 2).sum(2).argmin(1)
-            topic = pa.array([f"t{k}" for k in nearest], pa.string())
-            yield pa.record_batch([batch["doc_id"], batch["source"], batch["lang"], topic, pa.array(words, pa.int64())], names=["doc_id", "source", "lang", "topic", "n_tokens"])
+            topic = pa.array([f"t{k}" for k in _distances(batch["traits"], centres)[1].argmin(1)], pa.string())
+            yield pa.record_batch([batch["doc_id"], batch["source"], batch["lang"], topic, batch["n_tokens"]], names=["doc_id", "source", "lang", "topic", "n_tokens"])
 
-    return docs.select("doc_id", "source", "lang", "text").mapInArrow(run, "doc_id long, source string, lang string, topic string, n_tokens long")
+    return measured.mapInArrow(run, "doc_id long, source string, lang string, topic string, n_tokens long")
 
 
 def rake(cells: pd.DataFrame, targets: dict[str, dict[str, float]]) -> np.ndarray:
@@ -186,8 +213,8 @@ def mix(docs: DataFrame, share: float = 0.7, tempering: dict[str, float] = TEMPE
     id falls below its probability, so repeated ids share their draw. A null source
     or language counts as a value of its own; documents without words have weight 1.
     """
-    measured = stored(with_topics(docs, fit_topics(docs)), "mixing-documents")
-    named = measured.select("doc_id", "n_tokens", *(F.coalesce(n, F.lit("(none)")).alias(n) for n in DIMENSIONS))
+    measured = stored(with_traits(docs), "mixing-documents")
+    named = with_topics(measured, fit_topics(measured)).select("doc_id", "n_tokens", *(F.coalesce(n, F.lit("(none)")).alias(n) for n in DIMENSIONS))
     cells = stored(named.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")), "mixing-cells")
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     raked = rake_sources(cells, tempering)
