@@ -1,7 +1,8 @@
 """Secret scan: credential patterns, and literals assigned to sensitive names.
 
 Besides three fixed patterns the scan lexes assignments in source code and
-configuration (``name = "literal"``, ``name: literal``, ``"name": "literal"``),
+configuration (``name = "literal"``, ``name: literal``, ``"name": "literal"``,
+``name: type = "literal"``, ``table["name"] = "literal"``),
 follows constants from name to name, and scores each literal by how sensitive
 the names are that it reaches.
 """
@@ -12,6 +13,7 @@ import hashlib
 import math
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,9 +24,12 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}+")
 
-#: One assignment: a name, an operator, and a quoted literal, a reference or a bare value.
+_TYPE = r"""[&*]?[A-Za-z_](?:[\w.]|::)*+(?:\[[^\n=:"']*\]|<[^\n=:"']*>)?\??"""
+#: A type between a name and its operator. What follows tells it from a bare value that ends in an equals sign.
+ANNOTATION = rf"""(?:\??:[\x20\t]*+{_TYPE}(?:[\x20\t]*+\|[\x20\t]*+{_TYPE})*+(?=[\x20\t]+=[\x20\t]|[\x20\t]*=[\x20\t]*["'])[\x20\t]*+)?"""
+#: One assignment: a name, perhaps with a closing bracket or a type, an operator, and a quoted literal, a reference or a bare value.
 PAIR = re.compile(
-    r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*+)["']?[\x20\t]*+(?::=|=>|=(?!=)|:(?![:/]))[\x20\t]*+"""
+    r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*+)["']?[\x20\t]*+\]?[\x20\t]*+""" + ANNOTATION + r"""(?::=|=>|=(?!=)|:(?![:/]))[\x20\t]*+"""
     r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'|\$?\{?(?P<bare>[^\s"',;(){}<>]++))"""
 )
 
@@ -34,6 +39,8 @@ SENSITIVE = {
     "apikey": 3, "token": 2, "private": 2, "auth": 2, "bearer": 2, "signing": 2, "encryption": 2,
     "access": 1, "key": 1, "client": 1, "session": 1, "salt": 1, "pass": 2,
 }
+#: Words that make a following "key" a credential, and how strongly the two suggest one together.
+KEY_OWNERS, OWNED_KEY = {"api", "ssh", "rsa", "gpg", "pgp", "master", "account", "storage"}, 3
 #: Values that stand for a secret without being one.
 PLACEHOLDERS = re.compile(r"(?i)^(?:x+|\*+|<.*>|\$.*|%.*%|none|null|true|false|changeme|example.*|your[-_].*|placeholder.*)$")
 MIN_SCORE = 5.0
@@ -44,8 +51,9 @@ SCHEMA = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 str
 
 def name_score(name: str) -> int:
     """Sum of the weights of a name's parts, split at punctuation and capitals."""
-    parts = re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", name)
-    return sum(SENSITIVE.get(p.lower(), 0) for p in parts)
+    parts = [p.lower() for p in re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", name)]
+    owned = any(a in KEY_OWNERS and b == "key" for a, b in pairwise(parts))
+    return sum(SENSITIVE.get(p, 0) for p in parts) + owned * (OWNED_KEY - SENSITIVE["key"])
 
 
 def literal_score(value: str) -> float:
