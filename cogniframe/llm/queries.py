@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cogniframe.llm import gam, langid, linededup, lines, mixing, overlap, pieces, repeats, search, secrets
+from cogniframe.llm import gam, langid, linededup, lines, mixing, overlap, pieces, repeats, resample, search, secrets
 from cogniframe.llm.samples import fold
 from cogniframe.sources.tables import read_table
 
@@ -73,3 +73,9 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of similar documents that each document belongs to."""
     return overlap.similar_documents(read_table(spark, folder, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance weight of every document against the benchmark texts, and the rank of the drawn tenth."""
+    drawn = resample.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
