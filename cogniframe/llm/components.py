@@ -25,13 +25,15 @@ def components(links: DataFrame) -> DataFrame:
     while (now := _state(links)) != before:
         before = now
         both = links.union(links.select(F.col("b"), F.col("a")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("top"))
+        # Read from a table, the least neighbours leave Spark free to split the many links of one node over tasks.
+        least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("top")), "least")
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("top").alias("b")).where("a <> b").distinct()
         large = stored(large, "links")
         down = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        least = down.groupBy("a").agg(F.min("b").alias("top"))
+        discard(least)
+        least = stored(down.groupBy("a").agg(F.min("b").alias("top")), "least")
         small = down.join(least, "a").select(F.col("b").alias("a"), F.col("top").alias("b")).union(least.select("a", F.col("top").alias("b")))
         old, links = links, stored(small.where("a <> b").distinct(), "links")
-        discard(old, large)
+        discard(old, large, least)
     found = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return found.union(links.select(F.col("b"), F.col("b")).distinct())

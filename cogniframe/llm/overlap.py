@@ -30,8 +30,10 @@ GROUPS = 128
 LEAF = 16
 SLICE = 2048
 LEADERS = 4
-#: A shingle is common if it is among the first ones of over one document in so many; common shingles are ordered last.
-COMMON = 2000
+#: A shingle is common if it is among the first ones of more than so many documents; common shingles are ordered last.
+RARE = 16
+#: Common shingles that are sent to every task, 8 bytes each. Where there are more, only the commonest are ordered last.
+COMMON = 1 << 20
 
 
 def shingle_sets(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
@@ -60,14 +62,15 @@ def _named(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
 
 
 def _first_shingles(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """(key, set_id): as many shingles of each set as two similar sets need to share one."""
+    """(key, set_id): as many shingles of each set as two similar sets need to share one; ``common`` ones, given in order, come last."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches):
         for batch in batches:
             for piece in pieces(batch["text"]):
                 owner, values, bounds, names = _named(piece)
-                late = np.isin(values, shared.value)
+                place = np.minimum(np.searchsorted(shared.value, values), max(len(shared.value) - 1, 0))
+                late = shared.value[place] == values if len(shared.value) else np.zeros(len(values), bool)
                 if late.any():
                     order = np.argsort(2 * owner + late, kind="stable")
                     values = values[order]
@@ -79,6 +82,18 @@ def _first_shingles(docs: DataFrame, common: np.ndarray) -> DataFrame:
     return docs.select("text").mapInArrow(run, "key long, set_id long")
 
 
+def _common(docs: DataFrame) -> np.ndarray:
+    """Shingles that bring together many documents when sets are ordered by hash alone."""
+    counts = _first_shingles(docs, np.empty(0, np.uint64)).groupBy("key").count().where(F.col("count") > RARE)
+    uses = stored(counts.select("key", F.floor(F.log2("count")).alias("level")), "common-shingles")
+    held, least = 0, 64
+    for level, n in sorted(uses.groupBy("level").count().collect(), reverse=True):
+        if (held := held + n) > COMMON:
+            break
+        least = level
+    return np.sort(uses.where(F.col("level") >= least).select("key").toPandas()["key"].to_numpy(np.int64).view(np.uint64))
+
+
 def _packed(point: np.ndarray) -> bytes:
     """A point's coordinates, in one byte each where they fit and else in four."""
     return point.astype(np.uint8 if point.max(initial=0) < 256 else np.int32).tobytes()
@@ -231,6 +246,13 @@ def _allowed(pairs: DataFrame, points: DataFrame) -> DataFrame:
     return _with(pairs, points, "counts").mapInArrow(run, "a long, b long")
 
 
+def _leader_pairs(members: DataFrame) -> DataFrame:
+    """(a, b) of every set and the leader of each shingle it shares."""
+    leader = F.min_by("set_id", F.xxhash64("set_id", F.pmod("key", F.lit(LEADERS))))
+    pairs = members.join(members.groupBy("key").agg(leader.alias("leader")), "key").where("set_id <> leader")
+    return pairs.select(F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")).distinct()
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, name: str) -> DataFrame:
     """The pairs whose sets are similar; only the texts of these sets are read again."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
@@ -277,21 +299,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     points = full.select("set_id", F.col("n_shingles").alias("n"), "counts").dropDuplicates(["set_id"])
     points = stored(points, "shingle-points")
 
-    often = F.col("count") > max(16, classes.count() // COMMON)
-    uses = stored(_first_shingles(docs, np.empty(0, np.uint64)).groupBy("key").count().where(often), "common-shingles")
-    common = uses.select("key").toPandas()["key"].to_numpy(np.int64).view(np.uint64)
-    first = _first_shingles(docs, common)
-    leader = F.min_by("set_id", F.xxhash64("set_id", F.pmod("key", F.lit(LEADERS))))
-    keys = first.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), leader.alias("leader")).where("low < high")
-    members = stored(first.join(keys.select("key", "leader"), "key").distinct(), "shared-shingles")
+    first = _first_shingles(docs, _common(docs))
+    keys = first.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
+    members = stored(first.join(keys.select("key"), "key").distinct(), "shared-shingles")
 
-    pair = F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")
-    led = stored(_allowed(members.where("set_id <> leader").select(*pair).distinct(), points), "leader-pairs")
+    led = stored(_allowed(_leader_pairs(members), points), "leader-pairs")
     links = _verified(led, docs, classes, "leader-links")
-    joined = stored(components(links), "leader-components")
-
-    placed = members.select("key", "set_id").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
-    placed = stored(placed.withColumn("component", F.coalesce("component", "set_id")), "placed-shingles")
+    joined = components(links).withColumnRenamed("node", "set_id")
+    placed = members.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    placed = stored(placed, "placed-shingles")
     open_keys = placed.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     parts = F.ceil(F.col("size") / SLICE).cast("int")
     rows = placed.join(open_keys.select("key", parts.alias("parts")), "key").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts").cast("int"))
