@@ -12,8 +12,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -93,8 +94,10 @@ def scan(text: str | None) -> tuple[list[tuple[int, int, int]], list[tuple[int,
         assigned = [m.span() for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_LENGTH]
         base += [(a, 0, b) for a, b in assigned]
         known = sorted((a, b) for a, _, b in base)
+        starts, reach = [a for a, _ in known], list(accumulate((b for _, b in known), max))
         for a, b in assigned_literals(text):
-            if not any(x <= a and b <= y for x, y in known):
+            before = bisect_right(starts, a)
+            if not before or reach[before - 1] < b:  # no match that starts by a reaches b
                 more.append((a, 3, b))
     return sorted(base), more
 
