@@ -2,22 +2,23 @@
 
 Cross-validation follows one plan for every model: stratified folds, then
 one grouped aggregate that fits median imputation and standard scaling for
-every split on its training rows only, then one MLlib fit per model and
-split, submitted from a small thread pool so that independent fits share the
-cluster.  Every fit writes its train and test predictions below the job
-folder; fold scores, leaderboards and comparisons are aggregates over those
-stored predictions.
+every split on its training rows only.  All splits of a model are then fitted
+in one go; only boosting with deeper trees is fitted split by split, from a
+small thread pool so that independent fits share the cluster.
+Predictions are written below the job folder; fold scores, leaderboards and
+comparisons are aggregates over those stored predictions.
 """
 
 from __future__ import annotations
 
 import concurrent.futures as cf
 import os
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cogniframe.operators import evaluation, folds, models, prepare
+from cogniframe.operators import boosting, evaluation, folds, forests, masks, models, prepare
 from cogniframe.operators.models import DEFAULT_MODELS, ModelSpec
 from cogniframe.operators.sheets import SHEET
 from cogniframe.plans.etl import ReportFrames
@@ -44,13 +45,16 @@ class Splits:
     training set holds it, with balanced class weights of that split;
     ``test`` lists each row under its own fold.  Both carry ``x``, the
     imputed (and scaled) predictors fitted on the split's training rows.
+    ``masked`` holds each row once with its folds, for fits that take a split
+    as a mask over the rows, and ``fitted`` the preprocessing of every split.
     """
 
     def __init__(self, rows: DataFrame, fold_table: DataFrame, output_dir: str, cols: list[str] | None = None, scale: bool = True):
         cols = cols or prepare.PREDICTORS
         spark = rows.sparkSession
         train, test = prepare.split_rows(fold_table.select(*SHEET, *SPLIT), rows)
-        fitted = prepare.fit_preprocessing(train, cols, SPLIT)
+        fitted = materialize(prepare.fit_preprocessing(train, cols, SPLIT), "preprocessing")
+        self.cols, self.fitted, self._source = cols, fitted, (rows, fold_table)
         tr = prepare.apply_preprocessing(train, fitted, cols, SPLIT, scale).select(*SPLIT, *SHEET, "label", F.array(*cols).alias("x"))
         tr = prepare.balanced_weights(tr, "label", SPLIT)
         te = prepare.apply_preprocessing(test, fitted, cols, SPLIT, scale).select(*SPLIT, *SHEET, "label", F.array(*cols).alias("x"))
@@ -60,37 +64,63 @@ class Splits:
         self.test = spark.read.parquet(f"{output_dir}/test")
         self.splits = sorted((r["repeat"], r["fold"]) for r in self.test.select(*SPLIT).distinct().collect())
 
+    @cached_property
+    def masked(self) -> DataFrame:
+        rows, fold_table = self._source
+        dealt = F.sort_array(F.collect_list(F.struct("repeat", "fold")))
+        dealt = fold_table.groupBy(*SHEET).agg(F.transform(dealt, lambda d: d["fold"]).alias("folds"))
+        x = F.array(*[F.col(c).cast("double") for c in self.cols]).alias("x")
+        return materialize(rows.join(dealt, SHEET).select(*SHEET, "label", "folds", x, F.xxhash64(*SHEET).alias("h")), "fold_masks")
+
     def of(self, repeat: int, fold: int) -> tuple[DataFrame, DataFrame]:
         where = (F.col("repeat") == repeat) & (F.col("fold") == fold)
         return self.train.where(where), self.test.where(where)
 
 
-def _fit_split(spec: ModelSpec, splits: Splits, repeat: int, fold: int, path: str, seed: int) -> str:
+def _store(on_train: DataFrame | None, on_test: DataFrame, path: str, keys: list[str]) -> None:
+    out = on_test.withColumn("split", F.lit("test"))
+    if on_train is not None:
+        out = out.unionByName(on_train.withColumn("split", F.lit("train")), allowMissingColumns=True)
+    out = out.select(*keys, *SHEET, "label", "split", "prediction", "probability")
+    (out.write.partitionBy(*keys) if keys else out.write).mode("overwrite").parquet(path)
+
+
+def _fit_split(spec: ModelSpec, splits: Splits, repeat: int, fold: int, path: str, seed: int, test_only: bool) -> None:
     train, test = splits.of(repeat, fold)
-    cols = [*SHEET, "label"]
-    on_train, on_test = models.fit_predict(spec, train, [train.select(*cols, "x", "weight"), test.select(*cols, "x")], seed)
-    out = on_train.select(*cols, F.lit("train").alias("split"), "prediction", "probability").unionByName(
-        on_test.select(*cols, F.lit("test").alias("split"), "prediction", "probability")
-    )
-    out.write.mode("overwrite").parquet(path)
-    return path
+    cols = [*SHEET, "label", "x"]
+    scored = models.fit_predict(spec, train, [test.select(*cols), *([] if test_only else [train.select(*cols)])], seed)
+    _store(None if test_only else scored[1], scored[0], path, [])
 
 
-def _linear_all(spec: ModelSpec, splits: Splits, path: str, seed: int) -> None:
-    cols = [*SPLIT, *SHEET, "label"]
-    on_train, on_test = models.fit_predict_splits(
-        spec, splits.train, [splits.train.select(*cols, "x"), splits.test.select(*cols, "x")], SPLIT, seed
-    )
-    out = on_train.withColumn("split", F.lit("train")).unionByName(on_test.withColumn("split", F.lit("test")))
-    out.select(*cols, "split", "prediction", "probability").write.mode("overwrite").partitionBy(*SPLIT).parquet(path)
+def _linear_all(spec: ModelSpec, splits: Splits, path: str, seed: int, test_only: bool) -> None:
+    cols = [*SPLIT, *SHEET, "label", "x"]
+    frames = [splits.test.select(*cols), *([] if test_only else [splits.train.select(*cols)])]
+    scored = models.fit_predict_splits(spec, splits.train, frames, SPLIT, seed)
+    _store(None if test_only else scored[1], scored[0], path, SPLIT)
+
 
+def _knn_all(spec: ModelSpec, splits: Splits, path: str, test_only: bool) -> None:
+    near = lambda rows: models.knn_predict(splits.train, rows, SPLIT, SHEET, spec.params.get("k", 9))
+    _store(None if test_only else near(splits.train.drop("weight")), near(splits.test), path, SPLIT)
 
-def _knn_all(spec: ModelSpec, splits: Splits, path: str) -> None:
-    k = spec.params.get("k", 9)
-    on_test = models.knn_predict(splits.train, splits.test, SPLIT, SHEET, k)
-    on_train = models.knn_predict(splits.train, splits.train.drop("weight"), SPLIT, SHEET, k)
-    out = on_train.withColumn("split", F.lit("train")).unionByName(on_test.withColumn("split", F.lit("test")))
-    out.select(*SPLIT, *SHEET, "label", "split", "prediction", "probability").write.mode("overwrite").partitionBy(*SPLIT).parquet(path)
+
+def _trees_all(spec: ModelSpec, splits: Splits, path: str, seed: int, test_only: bool) -> None:
+    p = spec.params
+    rows = models.fit_input(splits.masked).cache()  # every stage or level reads all rows
+    try:
+        fitted = splits.fitted.toPandas()  # one row per split
+        if spec.family == "random_forest":
+            model = forests.grow_forests(rows, fitted, splits.cols, p["trees"], p["depth"], p["leaf"], p["split"], seed)
+        else:
+            model = boosting.boost_splits(rows, fitted, splits.cols, p["stages"], p["rate"], p["subsample"], seed)
+        masks.predict_splits(rows, model, SHEET, test_only).write.partitionBy(*SPLIT).mode("overwrite").parquet(path)
+    finally:
+        rows.unpersist()
+
+
+def _whole(spec: ModelSpec) -> bool:
+    """Whether one job fits the model for all splits."""
+    return spec.family != "gradient_boosting" or spec.params.get("depth", 1) == 1
 
 
 def cross_validate(
@@ -101,7 +131,7 @@ def cross_validate(
     workers: int | None = None,
     test_only: bool = False,
 ) -> DataFrame:
-    """Fits every model on every split and returns all stored predictions.
+    """Fits every model on every split and returns all stored predictions, with ``test_only`` those of held-out rows.
 
     Columns: ``model, repeat, fold, workbook, sheet_name, label, split,
     prediction, probability``.
@@ -111,7 +141,7 @@ def cross_validate(
     jobs = []
     # Whole-table jobs first: they run while the per-split fits fill the pool.
     for name, spec in specs.items():
-        if spec.family == "knn" or spec.family in models.LINEAR_FAMILIES:
+        if _whole(spec):
             jobs.append((name, None, None))
         else:
             jobs += [(name, r, f) for r, f in splits.splits]
@@ -120,19 +150,21 @@ def cross_validate(
     def run(job):
         name, r, f = job
         spec = specs[name]
-        if r is None and spec.family == "knn":
-            _knn_all(spec, splits, f"{root}/model={name}")
-        elif r is None:
-            _linear_all(spec, splits, f"{root}/model={name}", seed)
+        path = f"{root}/model={name}"
+        if r is not None:
+            _fit_split(spec, splits, r, f, f"{path}/repeat={r}/fold={f}", seed, test_only)
+        elif spec.family == "knn":
+            _knn_all(spec, splits, path, test_only)
+        elif spec.family not in models.LINEAR_FAMILIES:
+            _trees_all(spec, splits, path, seed, test_only)
         else:
-            _fit_split(spec, splits, r, f, f"{root}/model={name}/repeat={r}/fold={f}", seed)
+            _linear_all(spec, splits, path, seed, test_only)
 
     with cf.ThreadPoolExecutor(max_workers=workers) as pool:
         for fut in cf.as_completed([pool.submit(run, j) for j in jobs]):
             fut.result()
     preds = spark.read.option("basePath", root).parquet(root)
-    preds = preds.select("model", F.col("repeat").cast("int"), F.col("fold").cast("int"), *SHEET, "label", "split", "prediction", "probability")
-    return preds.where(F.col("split") == "test") if test_only else preds
+    return preds.select("model", F.col("repeat").cast("int"), F.col("fold").cast("int"), *SHEET, "label", "split", "prediction", "probability")
 
 
 def fold_scores(preds: DataFrame, keys: list[str]) -> DataFrame:
@@ -186,11 +218,15 @@ def evaluate_models(
     spark = next(iter(tables.values())).sparkSession
     first = score_rows(next(iter(tables.values())))
     fold_table = materialize(assign_folds(first.select(*SHEET, "label"), k, repeats, seed), "folds")
-    parts = []
-    for dataset, table in tables.items():
-        splits = Splits(score_rows(table), fold_table, f"{output_dir}/{dataset}/splits")
+
+    def scores_of(dataset: str) -> DataFrame:
+        splits = Splits(score_rows(tables[dataset]), fold_table, f"{output_dir}/{dataset}/splits")
         preds = cross_validate(splits, specs, f"{output_dir}/{dataset}", seed)
-        parts.append(fold_scores(preds, ["model", "repeat", "fold", "split"]).withColumn("dataset", F.lit(dataset)))
+        return fold_scores(preds, ["model", "repeat", "fold", "split"]).withColumn("dataset", F.lit(dataset))
+
+    # The tables are independent of each other: their fits share the cluster.
+    with cf.ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        parts = list(pool.map(scores_of, tables))
     scores = parts[0]
     for p in parts[1:]:
         scores = scores.unionByName(p)
