@@ -13,12 +13,12 @@ from __future__ import annotations
 
 import concurrent.futures as cf
 import os
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cogniframe.operators import boosting, evaluation, folds, forests, masks, models, prepare
+from cogniframe.operators import boosting, evaluation, folds, forests, masks, models, platt, prepare
 from cogniframe.operators.models import DEFAULT_MODELS, ModelSpec
 from cogniframe.operators.sheets import SHEET
 from cogniframe.plans.etl import ReportFrames
@@ -268,6 +268,41 @@ def out_of_fold_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return preds.select("model", "repeat", *SHEET, "fold", "label", "prediction", "probability")
 
 
+def calibrate(rows: DataFrame, fold_table: DataFrame, specs: dict[str, ModelSpec], cols: list[str] | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """(model, sheet, fold, label, probability) with Platt-scaled probabilities of support vector machines.
+
+    ``fold_table`` gives each sheet one fold. For every pair of folds ``outer`` and ``inner`` a machine is fitted
+    without both. Its margins on the inner fold train the sigmoids that serve the outer fold, and where
+    both are the same fold, its margins there are what the sigmoids turn into probabilities.
+    """
+    cols, split = cols or prepare.PREDICTORS, ["outer", "inner"]
+    numbers = F.array(*[F.lit(r[0]) for r in sorted(fold_table.select("fold").distinct().collect())])  # a handful
+    pairs = fold_table.select(*SHEET, "fold").withColumn("outer", F.explode(numbers)).withColumn("inner", F.explode(numbers))
+    fits = pairs.where("fold <> outer and fold <> inner").join(rows, SHEET)
+    fitted = materialize(prepare.fit_preprocessing(fits, cols, split), "preprocessing")
+    ready = lambda r: prepare.apply_preprocessing(r, fitted, cols, split).select(*split, *SHEET, "fold", "label", F.array(*cols).alias("x"))
+    train = materialize(prepare.balanced_weights(ready(fits), "label", split), "calibration_train")
+    scored = materialize(ready(pairs.where("fold = inner").join(rows, SHEET)), "calibration_rows")
+    parts = []
+    for name, spec in specs.items():
+        (out,) = models.fit_predict_splits(spec, train, [scored], split, seed)
+        # Probabilities are the softmax of margins that sum to 0, so centred logarithms are the margins.
+        logs = F.transform("probability", lambda p: F.log(F.greatest(p, F.lit(1e-300))))
+        centred = F.transform("_logs", lambda v: v - F.aggregate("_logs", F.lit(0.0), lambda a, b: a + b) / F.size("_logs"))
+        margins = materialize(out.withColumn("_logs", logs).select(*split, *SHEET, "fold", "label", centred.alias("margins")), "margins")
+        sigmoids = platt.fit_sigmoids(margins.where("inner <> outer"), ["outer"])
+        done = platt.calibrated(margins.where("inner = outer"), sigmoids, ["outer"])
+        parts.append(done.select(F.lit(name).alias("model"), *SHEET, "fold", "label", "probability"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def calibrate_margins(spark: SparkSession, folder: str) -> DataFrame:
+    """Calibrated class probabilities of every labelled sheet from both support vector machines, fitted without its fold."""
+    rows = score_rows(_mean_table(spark, folder))
+    fold_table = materialize(assign_folds(rows.select(*SHEET, "label"), repeats=1).select(*SHEET, "fold"), "folds")
+    return calibrate(rows, fold_table, {name: DEFAULT_MODELS[name] for name in ("svm_linear", "svm_rbf")})
+
+
 def knn_cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out 9-nearest-neighbour predictions with preprocessing fitted per training fold."""
     out = job_dir(spark, "knn_cross_validate")
