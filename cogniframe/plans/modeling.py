@@ -411,21 +411,9 @@ def pca_ablation(spark: SparkSession, folder: str, k: int = 5, repeats: int = 3,
     spec = DEFAULT_MODELS["svm_linear"]
     cols = [*SPLIT, *SHEET, "label"]
     variants = {"plain": (splits.train, splits.test)}
-    # One projection per split, fitted on that split's training rows.
-    trains, tests = [], []
-    names = [f"f{i}" for i in range(len(prepare.PREDICTORS))]
-    for r, f in splits.splits:
-        tr, te = splits.of(r, f)
-        wide_tr = tr.select(*cols, "weight", *[F.col("x")[i].alias(n) for i, n in enumerate(names)])
-        wide_te = te.select(*cols, *[F.col("x")[i].alias(n) for i, n in enumerate(names)])
-        means = [float(v) for v in wide_tr.agg(*[F.avg(n) for n in names]).first()]
-        _, comps = explain.principal_components(wide_tr, names)
-        trains.append(wide_tr.select(*cols, "weight", F.array(*explain.project(wide_tr, names, comps, components, means)).alias("x")))
-        tests.append(wide_te.select(*cols, F.array(*explain.project(wide_te, names, comps, components, means)).alias("x")))
-    ptr, pte = trains[0], tests[0]
-    for a, b in zip(trains[1:], tests[1:]):
-        ptr, pte = ptr.unionByName(a), pte.unionByName(b)
-    variants["pca"] = (materialize(ptr, "pca_train"), materialize(pte, "pca_test"))
+    train, test = splits.train.select(*cols, "weight", "x"), splits.test.select(*cols, "x")
+    fitted = materialize(explain.split_components(train, SPLIT, len(prepare.PREDICTORS), components), "components")
+    variants["pca"] = tuple(materialize(explain.on_components(part, fitted, SPLIT), "pca_rows") for part in (train, test))
     parts = []
     for variant, (tr, te) in variants.items():
         on_tr, on_te = models.fit_predict_splits(spec, tr, [tr.select(*cols, "x"), te.select(*cols, "x")], SPLIT)
