@@ -109,6 +109,12 @@ class ReportFrames:
         return copy
 
 
+def write_score_tables(score_tables: DataFrame, path: str) -> DataFrame:
+    """Writes the mean and the median score table as partitions of ``path`` and returns them as written."""
+    score_tables.write.mode("overwrite").partitionBy("variant").parquet(path)
+    return score_tables.sparkSession.read.parquet(path).select("variant", *SHEET, *scores.numeric_columns())
+
+
 def assessment_etl(frames: ReportFrames, output_dir: str) -> DataFrame:
     """Runs the whole report job and writes its tables below ``output_dir``.
 
@@ -129,9 +135,7 @@ def assessment_etl(frames: ReportFrames, output_dir: str) -> DataFrame:
     stable.imputed.write.mode("overwrite").parquet(imputed_path)
     stable = stable.replace(imputed=spark.read.parquet(imputed_path))
 
-    tables_path = f"{output_dir}/score_tables"
-    stable.score_tables.write.mode("overwrite").partitionBy("variant").parquet(tables_path)
-    written = spark.read.parquet(tables_path).select("variant", *SHEET, *scores.numeric_columns())
+    written = write_score_tables(stable.score_tables, f"{output_dir}/score_tables")
     for variant in ("mean", "median"):
         scores.score_variant(written, variant).write.mode("overwrite").parquet(f"{output_dir}/scores_{variant}")
 
@@ -157,8 +161,8 @@ def assessment_etl(frames: ReportFrames, output_dir: str) -> DataFrame:
 
 
 def current_sheet_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Cells of the current version of every sheet."""
-    return ReportFrames.from_folder(spark, folder).current
+    """Writes the cells of the current version of every sheet below the checkpoint folder and returns them as written."""
+    return materialize(ReportFrames.from_folder(spark, folder).current, "current_sheet_versions")
 
 
 def late_version_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,8 +203,8 @@ def parse_subject_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sheet_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Current sheets that cannot be scored, with the first reason."""
-    return ReportFrames.from_folder(spark, folder).rejects
+    """Writes the sheets that cannot be scored, with the first reason, below the checkpoint folder and returns them as written."""
+    return materialize(ReportFrames.from_folder(spark, folder).rejects, "sheet_rejects")
 
 
 def sheet_name_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,8 +239,8 @@ def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean and median score tables, one row per accepted sheet and variant."""
-    return ReportFrames.from_folder(spark, folder, stored=True).score_tables
+    """Writes the mean and median score tables, one row per accepted sheet each, below the checkpoint folder and returns them."""
+    return write_score_tables(ReportFrames.from_folder(spark, folder, stored=True).score_tables, job_dir(spark, "score_tables"))
 
 
 def run_assessment_etl(spark: SparkSession, folder: str) -> DataFrame:
