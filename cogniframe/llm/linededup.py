@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cogniframe.llm.store import stored
+from cogniframe.session import discard
 from cogniframe.llm.words import Piece, mix, pieces, run_hashes, span_hashes
 
 MIN_LINES, MIN_WORDS = 2, 8
@@ -126,9 +127,12 @@ def _per_document(found: DataFrame, value: str, name: str) -> DataFrame:
 
 
 def _held_before(found: DataFrame, value: str, name: str) -> DataFrame:
-    """Per document, the values that a document with a smaller id holds too."""
+    """Per document, the values that a document with a smaller id holds too; the stored table ``found`` is used up."""
     repeated = found.groupBy(value).agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last")).where("keeper < last")
-    return _per_document(found.join(stored(repeated.drop("last"), f"{name}-keepers"), value).where("doc_id > keeper"), value, name)
+    keepers = stored(repeated.drop("last"), f"{name}-keepers")
+    held = _per_document(found.join(keepers, value).where("doc_id > keeper"), value, name)
+    discard(found, keepers)
+    return held
 
 
 def repeated_chunks(docs: DataFrame, hash_bits: int = 64) -> DataFrame:
@@ -156,7 +160,9 @@ def repeated_chunks(docs: DataFrame, hash_bits: int = 64) -> DataFrame:
     found = stored(docs.mapInArrow(hashes, "doc_id long, hash long"), "chunk-hashes")
     shared = found.groupBy("hash").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("last")).where("least < last").select("hash")
     lists = _per_document(found.join(shared, "hash"), "hash", "shared_hashes")
+    discard(found)
     candidates = stored(_with(docs, lists).where("shared_hashes is not null").mapInArrow(texts, "doc_id long, chunk binary"), "shared-chunks")
+    discard(lists)
     return _held_before(candidates, "chunk", "removed_chunks")
 
 
