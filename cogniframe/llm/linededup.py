@@ -189,19 +189,17 @@ def remove_repeated_lines(docs: DataFrame, hash_bits: int = 64) -> DataFrame:
     texts = docs.select("doc_id", "text").where("doc_id is not null")
     whole = repeated_chunks(texts, hash_bits)
     found = stored(_with(texts, whole).mapInArrow(find, "doc_id long, passage binary"), "passage-windows")
-    doomed = _held_before(found, "passage", "removed_windows")
-    doomed = whole.join(doomed, "found_id", "full").select("found_id", F.struct("removed_chunks", "removed_windows").alias("doomed"))
+    edges = _held_before(found, "passage", "removed_windows")
 
     counted = "removed_lines"
     keep = [c for c in docs.columns if c.lower() != counted]
-    extra = "doomed"
-    while extra in (c.lower() for c in keep):
-        extra += "_"
+    mark = "_"
+    while any(c.lower().startswith(mark) for c in keep):
+        mark += "_"
 
     def remove(batches):
         for batch in batches:
-            doomed, texts, removed = batch[extra], [], []
-            by_chunk, by_window = pa.compute.struct_field(doomed, 0), pa.compute.struct_field(doomed, 1)
+            by_chunk, by_window, texts, removed = batch[f"{mark}chunks"], batch[f"{mark}windows"], [], []
             for piece in pieces(batch["text"]):
                 starts, ends, first = piece.lines()
                 found = Chunks(piece)
@@ -230,6 +228,9 @@ def remove_repeated_lines(docs: DataFrame, hash_bits: int = 64) -> DataFrame:
             yield pa.record_batch([*columns.values(), pa.array(removed, pa.int32())], names=[*columns, counted])
 
     docs = docs.select(*(F.col(f"`{c}`") for c in keep))
-    doomed = doomed.withColumnRenamed("doomed", extra)
-    joined = docs.join(doomed, docs["doc_id"] == doomed["found_id"], "left").select(*(docs[f"`{c}`"] for c in keep), doomed[extra])
+    # Both lists join on the documents' own key, so that each table is shuffled once.
+    joined = docs
+    for lists, name in ((whole, "chunks"), (edges, "windows")):
+        lists = lists.toDF(f"{mark}id", f"{mark}{name}")
+        joined = joined.join(lists, F.col("doc_id") == F.col(f"{mark}id"), "left").drop(f"{mark}id")
     return joined.mapInArrow(remove, ", ".join([*(f"`{c}` {t}" for c, t in docs.dtypes), f"{counted} int"]))
