@@ -6,7 +6,10 @@ import io
 import zipfile
 from xml.sax.saxutils import escape
 
-from cogniframe.sources.workbooks import decode_workbook, duplicate_files, scan_workbooks, scanned_cells, scanned_quarantine
+import pandas as pd
+
+from cogniframe.sources import workbooks
+from cogniframe.sources.workbooks import decode_workbook, duplicate_files, scan_workbooks, scanned_cells, scanned_quarantine, scanned_sheets
 
 
 def letters(col: int) -> str:
@@ -95,3 +98,24 @@ def test_scan_and_quarantine(spark):
     assert [r["path"] for r in scanned_quarantine(scan).collect()] == ["broken.xlsx"]
     dups = {r["path"]: (r["content_group"], r["n_copies"]) for r in duplicate_files(files).collect()}
     assert dups == {"a.xlsx": ("a.xlsx", 2), "b (1).xlsx": ("a.xlsx", 2)}
+    sheets = {tuple(r) for r in scanned_sheets(scan).where("path = 'a.xlsx'").collect()}
+    assert sheets == {("a.xlsx", i, name, len(cells)) for i, (name, cells) in enumerate(SHEETS.items())}
+
+
+def test_cells_are_withdrawn_when_damage_shows_late():
+    many = {"GC1-60": {(r, 0): r for r in range(workbooks.CELL_BATCH + 5)}, "GC2-61": {(0, 0): "x"}}
+    good = make_xlsx(many)
+    late = good.replace(b'preserve">x<', b'preserve">y<')  # the last sheet no longer matches its checksum
+    batch = pd.DataFrame({"path": ["late.xlsx", "good.xlsx"], "content": [late, good]})
+    parts = list(workbooks._decode_batches(iter([batch])))
+    assert max(map(len, parts)) == workbooks.CELL_BATCH
+    scan = pd.concat(parts)
+    assert scan[scan.error.notna()].path.tolist() == ["late.xlsx"]
+    assert (scan.path == "late.xlsx").sum() > workbooks.CELL_BATCH  # these left before the damage was found
+
+
+def test_no_cell_of_a_damaged_file_stays(spark):
+    rows = [("a", 0, "s", 0, 0, "1", None), ("b", 0, "s", 0, 0, "1", None), ("b", None, None, None, None, None, "BadZipFile")]
+    scan = spark.createDataFrame(rows, workbooks.SCAN_SCHEMA)
+    assert [r.path for r in scanned_cells(scan).collect()] == ["a"]
+    assert [r.path for r in scanned_sheets(scan).collect()] == ["a"]
