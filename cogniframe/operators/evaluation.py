@@ -188,9 +188,14 @@ def prediction_quarantine(preds: DataFrame) -> DataFrame:
     return distinct_predictions(preds).withColumn("reason", prediction_problem()).where(F.col("reason").isNotNull())
 
 
+def good_predictions(preds: DataFrame) -> DataFrame:
+    """Distinct good predictions with all their columns."""
+    return distinct_predictions(preds).where(prediction_problem().isNull())
+
+
 def clean_predictions(preds: DataFrame) -> DataFrame:
     """Distinct good predictions, with whether the prediction is a most probable class."""
-    good = distinct_predictions(preds).where(prediction_problem().isNull())
+    good = good_predictions(preds)
     p = F.col("probability")
     agrees = F.try_element_at(p, F.col("prediction") + 1) == F.array_max(p)
     return good.select(*PREDICTION_KEY[:3], "fold", "subject_id", "label", "prediction", agrees.alias("argmax_agrees"))

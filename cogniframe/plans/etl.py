@@ -22,6 +22,12 @@ from cogniframe.sources.tables import Tables
 _STAGES = ("sheets", "current", "status")
 
 
+def mean_scores(ratings: DataFrame, accepted: DataFrame, layouts: DataFrame, domain_tests: DataFrame) -> DataFrame:
+    """The mean score table of any ratings, filled or not."""
+    per_domain = scores.domain_scores(ratings, accepted, domain_tests)
+    return scores.score_variant(scores.score_tables(per_domain, accepted, layouts))
+
+
 class ReportFrames:
     """Lazy DataFrames of every stage of the report job over one set of inputs."""
 
@@ -98,6 +104,11 @@ class ReportFrames:
     def score_tables(self) -> DataFrame:
         return scores.score_tables(self.domain_scores, self.accepted, self.layouts)
 
+    @functools.cached_property
+    def unfilled_scores(self) -> DataFrame:
+        """The mean score table without filled ratings, so that no score depends on its sheet's diagnosis."""
+        return mean_scores(self.ratings, self.accepted, self.layouts, self.domain_tests)
+
     def score_table(self, variant: str = "mean") -> DataFrame:
         return scores.score_variant(self.score_tables, variant)
 

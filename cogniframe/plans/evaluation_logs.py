@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cogniframe.operators import evaluation
+from cogniframe.operators import evaluation, selection
 from cogniframe.session import job_dir
 from cogniframe.sources.tables import Tables
 
@@ -82,3 +82,18 @@ def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """One-vs-rest AUC per class and their mean, per run, model and repeat."""
     return evaluation.roc_auc(_predictions(spark, folder))
+
+
+def select_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Each experiment's best model, and the models that are not reliably worse; bad scores are quarantined first."""
+    return selection.select_model(ingest_scores(Tables(spark, folder).cv_scores, job_dir(spark, "select_model")))
+
+
+def probability_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a class occurs among people who were given about the same probability of it."""
+    return selection.probability_reliability(evaluation.good_predictions(Tables(spark, folder).oof_predictions))
+
+
+def review_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
+    """People whose recorded diagnosis the models keep contradicting, for clinicians to re-examine."""
+    return selection.doubtful_diagnoses(evaluation.good_predictions(Tables(spark, folder).oof_predictions))

@@ -268,6 +268,32 @@ def out_of_fold_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return preds.select("model", "repeat", *SHEET, "fold", "label", "prediction", "probability")
 
 
+def leakage(filled: DataFrame, unfilled: DataFrame, specs: dict[str, ModelSpec], output_dir: str, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Macro F1 of every model on two versions of the same score table, over one held-out prediction per sheet.
+
+    Both versions use the same folds; ``inflation`` is what the first gains over the second.
+    """
+    tables = {"filled": score_rows(filled), "unfilled": score_rows(unfilled)}
+    fold_table = materialize(assign_folds(tables["filled"].select(*SHEET, "label"), k, 1, seed), "folds")
+
+    def macro_f1(name: str) -> DataFrame:
+        splits = Splits(tables[name], fold_table, f"{output_dir}/{name}/splits")
+        preds = cross_validate(splits, specs, f"{output_dir}/{name}", seed, test_only=True)
+        return evaluation.fold_metrics(preds, ["model"]).select("model", "n", F.col("f1_macro").alias(f"f1_{name}"))
+
+    with cf.ThreadPoolExecutor(max_workers=2) as pool:  # the two sets are independent of each other
+        first, second = pool.map(macro_f1, tables)
+    both = first.join(second.drop("n"), "model")
+    return both.withColumn("inflation", F.col("f1_filled") - F.col("f1_unfilled"))
+
+
+def label_leakage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each model's held-out score gains from filling missing ratings by diagnosis group."""
+    f = _frames(spark, folder)
+    filled, unfilled = materialize(f.score_table("mean"), "mean_scores"), materialize(f.unfilled_scores, "unfilled_scores")
+    return leakage(filled, unfilled, DEFAULT_MODELS, job_dir(spark, "label_leakage"))
+
+
 def calibrate(rows: DataFrame, fold_table: DataFrame, specs: dict[str, ModelSpec], cols: list[str] | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """(model, sheet, fold, label, probability) with Platt-scaled probabilities of support vector machines.
 

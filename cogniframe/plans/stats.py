@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cogniframe.operators import describe, impute, profile, ranks
+from cogniframe.operators import adjusted, consistency, describe, impute, profile, ranks
 from cogniframe.operators.scores import numeric_columns
 from cogniframe.operators.sheets import SHEET
 from cogniframe.plans.etl import ReportFrames
@@ -223,3 +223,14 @@ def group_difference_report(spark: SparkSession, folder: str) -> DataFrame:
     """Median-filled score table to ranked Kruskal-Wallis and Dunn reports, written below the checkpoint folder."""
     return group_difference(_mean_table(spark, folder), DOMAIN_COLUMNS, job_dir(spark, "group_difference_report"))
 
+
+
+def domain_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Internal consistency of the tests behind each cognitive domain, per report layout."""
+    f = ReportFrames.from_folder(spark, folder, stored=True)
+    return consistency.domain_consistency(f.ratings, f.layouts, f.layout_tests, f.domain_tests)
+
+
+def adjusted_group_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether diagnosis groups still differ in each domain once age and education are accounted for."""
+    return adjusted.adjusted_differences(_mean_table(spark, folder), DOMAIN_COLUMNS, ["age_num", "nivel_estudio"])
