@@ -5,10 +5,20 @@ A sheet is ``(workbook, sheet_name)``; a version of it is one
 stored one row per non-empty cell with explicit ``row_idx`` / ``col_idx``, so a
 sheet of any size is just rows that share a key.  All grouping below is by the
 sheet key or finer, which spreads even a skewed workbook over many tasks.
+
+Before cells are shuffled by sheet, neighbouring cells of one sheet are packed
+into one row (``pack_cells``), so the sheet's key travels once and not with
+every cell.  Any order of the cells gives the same result; scattered cells
+only pack less well.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -44,23 +54,89 @@ def sheet_index(cells: DataFrame) -> DataFrame:
     )
 
 
-def current_cells(cells: DataFrame, sheets: DataFrame | None = None) -> DataFrame:
+def pack_cells(cells: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Packs neighbouring rows with equal ``keys`` into one row with a list per value column."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            starts = np.zeros(batch.num_rows, dtype=bool)
+            starts[0] = True
+            for key in keys:
+                codes = pc.dictionary_encode(batch.column(key), null_encoding="encode").indices.to_numpy()
+                starts[1:] |= codes[1:] != codes[:-1]
+            first = np.flatnonzero(starts)
+            offsets = pa.array(np.append(first, batch.num_rows), pa.int32())
+            packed = [batch.column(key).take(pa.array(first)) for key in keys]
+            lists = [pa.ListArray.from_arrays(offsets, batch.column(value)) for value in values]
+            yield pa.RecordBatch.from_arrays(packed + lists, names=keys + values)
+
+    types = {f.name: f.dataType.simpleString() for f in cells.schema}
+    schema = ", ".join([f"`{k}` {types[k]}" for k in keys] + [f"`{v}` array<{types[v]}>" for v in values])
+    return cells.select(*keys, *values).mapInArrow(pack, schema)
+
+
+def sheet_pieces(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Packed cells (``row_idx``, ``col_idx`` and ``value`` lists) with ``keys``, shuffled by sheet."""
+    return pack_cells(cells, [*SHEET, *keys], [*CELL, "value"]).repartition(*SHEET)
+
+
+def _latest_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Filled cells of whole sheets, each place once with its latest load."""
+    for batch in batches:
+        loads = batch.column("_loads")
+        load = loads.flatten()
+        rows = load.field("row_idx")
+        load_of = pc.list_parent_indices(rows)
+        sheet = pc.list_parent_indices(loads).take(load_of).to_numpy()
+        row, col, value = rows.flatten(), load.field("col_idx").flatten(), load.field("value").flatten()
+        loaded = load.field("loaded_at").cast(pa.int64()).fill_null(-(2**63)).take(load_of).to_numpy()
+        # A missing column sorts before all others.
+        places = (col.cast(pa.int64()).fill_null(-(2**63)).to_numpy(), row.cast(pa.int64()).fill_null(0).to_numpy(), sheet)
+        order = np.lexsort((loaded, *places))
+        order = order[pc.and_(row.is_valid(), value.is_valid()).to_numpy(zero_copy_only=False)[order]]
+        last = np.ones(len(order), dtype=bool)
+        last[:-1] = np.any([place[order[1:]] != place[order[:-1]] for place in places], axis=0)
+        kept = order[last]
+        of_sheet, cell = pa.array(sheet[kept]), pa.array(kept)
+        of_load = load_of.take(cell)
+        # Without any load time, nothing says which value is the latest.
+        timed = load.field("loaded_at").is_valid().take(of_load)
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("workbook").take(of_sheet),
+                batch.column("sheet_name").take(of_sheet),
+                pc.if_else(timed, load.field("sheet_idx").take(of_load), None),
+                batch.column("file_modified").take(of_sheet),
+                row.take(cell),
+                col.take(cell),
+                pc.if_else(timed, value.take(cell), None),
+            ],
+            names=[*SHEET, "sheet_idx", "file_modified", *CELL, "value"],
+        )
+
+
+def current_cells(cells: DataFrame) -> DataFrame:
     """Non-empty cells of each sheet's current (greatest ``file_modified``) version.
 
     Reloads of the same version and exact repeats collapse to one cell per
     ``(row_idx, col_idx)``; the value of the latest load wins.  Placeholder
     rows of empty sheets are dropped.
     """
-    if sheets is None:
-        sheets = cells.groupBy(*SHEET).agg(F.max("file_modified").alias("file_modified"))
-    current = sheets.select(*SHEET, F.col("file_modified").alias("_current"))
-    filled = cells.where(F.col("row_idx").isNotNull() & F.col("value").isNotNull())
-    joined = filled.join(current, SHEET).where(F.col("file_modified") == F.col("_current"))
-    return joined.groupBy(*SHEET, *CELL).agg(
-        F.max_by("sheet_idx", "loaded_at").alias("sheet_idx"),
-        F.max("file_modified").alias("file_modified"),
-        F.max_by("value", "loaded_at").alias("value"),
-    ).select(*SHEET, "sheet_idx", "file_modified", *CELL, "value")
+    known = cells.where(F.col("workbook").isNotNull() & F.col("sheet_name").isNotNull() & F.col("file_modified").isNotNull())
+    sheets = (
+        sheet_pieces(known, ["file_modified", "loaded_at", "sheet_idx"])
+        .groupBy(*SHEET)
+        .agg(
+            F.max("file_modified").alias("file_modified"),
+            F.collect_list(F.struct("file_modified", "loaded_at", "sheet_idx", *CELL, "value")).alias("_loads"),
+        )
+    )
+    newest = F.filter("_loads", lambda load: load["file_modified"] == F.col("file_modified"))
+    columns = [*SHEET, "sheet_idx", "file_modified", *CELL, "value"]
+    schema = ", ".join(f"{c} {cells.schema[c].dataType.simpleString()}" for c in columns)
+    return sheets.select(*SHEET, "file_modified", newest.alias("_loads")).mapInArrow(_latest_cells, schema)
 
 
 def late_version_report(cells: DataFrame) -> DataFrame:
@@ -109,14 +185,13 @@ def promote_header(current: DataFrame) -> DataFrame:
     Header cells are not returned; a sheet with a single non-blank row gives
     nothing.  ``column_name`` is null where the header row has no cell.
     """
-    first = current.groupBy(*SHEET).agg(F.min("row_idx").alias("_header_row"))
-    body = current.join(first, SHEET).where(F.col("row_idx") > F.col("_header_row"))
-    header = current.join(first, SHEET).where(F.col("row_idx") == F.col("_header_row")).select(
-        *SHEET, "col_idx", F.col("value").alias("column_name")
-    )
-    return body.join(header, [*SHEET, "col_idx"], "left").select(
-        *SHEET, "row_idx", "col_idx", "column_name", "value"
-    )
+    pieces = F.collect_list(F.arrays_zip(*CELL, "value"))
+    sheets = sheet_pieces(current, []).groupBy(*SHEET).agg(F.min(F.array_min("row_idx")).alias("_header_row"), pieces.alias("_pieces"))
+    in_header = F.filter(F.flatten("_pieces"), lambda c: (c["row_idx"] == F.col("_header_row")) & c["col_idx"].isNotNull())
+    names = F.map_from_entries(F.transform(in_header, lambda c: F.struct(c["col_idx"], c["value"])))
+    body = sheets.select(*SHEET, "_header_row", names.alias("_names"), F.explode("_pieces").alias("_piece"))
+    listed = body.select(*SHEET, "_header_row", "_names", F.inline("_piece")).where(F.col("row_idx") > F.col("_header_row"))
+    return listed.select(*SHEET, *CELL, F.try_element_at("_names", "col_idx").alias("column_name"), "value")
 
 
 def layout_hits(current: DataFrame, layouts: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ class ReportFrames:
     @functools.cached_property
     def current(self) -> DataFrame:
         """Cells of the current versions."""
-        return self._keep(sheets.current_cells(self.cells, self.sheets), "current_cells")
+        return self._keep(sheets.current_cells(self.cells), "current_cells")
 
     @functools.cached_property
     def status(self) -> DataFrame:
