@@ -1,8 +1,8 @@
-"""Current cells and headers of sheets whose cells arrive in any order."""
+"""Current cells, headers and ratings of sheets whose cells arrive in any order."""
 
 import datetime as dt
 
-from cogniframe.operators import sheets
+from cogniframe.operators import extract, sheets
 
 OLD, NEW = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
 FIRST, AGAIN = dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 2)
@@ -54,3 +54,15 @@ def test_header_needs_one_shuffle_of_the_cells(spark):
 def test_neighbouring_cells_travel_as_one_row(spark):
     cells = spark.range(0, 1000, 1, 1).selectExpr("'w' workbook", "'A' sheet_name", "int(id) row_idx", "0 col_idx", "string(id) value")
     assert sheets.sheet_pieces(cells, []).count() == 1
+
+
+def test_ratings_are_not_shuffled_per_test(spark):
+    current = sheets.current_cells(spark.createDataFrame(CELLS, SCHEMA)).localCheckpoint()
+    accepted = spark.createDataFrame([("w", "A", 0, 1, 70), ("w", "C", 0, 1, 71)], "workbook string, sheet_name string, layout int, dc int, age int")
+    layouts = spark.createDataFrame([(0, 0, 3)], "layout int, label_col int, value_col int")
+    tests = spark.createDataFrame([(0, "tiempo"), (0, "persona")], "layout int, test_name string")
+    found = extract.extract_observations(current, accepted, layouts, tests)
+    got = sorted((r.sheet_name, r.test_name, r.value or "") for r in found.collect())
+    assert got == [("A", "persona", ""), ("A", "tiempo", "bajo"), ("C", "persona", ""), ("C", "tiempo", "")]
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not [line for line in plan if "Exchange hashpartitioning(workbook" in line and "test_name" in line]
