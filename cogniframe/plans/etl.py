@@ -256,7 +256,7 @@ def score_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_assessment_etl(spark: SparkSession, folder: str) -> DataFrame:
     """The whole report job, writing its tables below the session's checkpoint folder."""
-    return assessment_etl(ReportFrames.from_folder(spark, folder), job_dir(spark, "assessment_etl"))
+    return assessment_etl(ReportFrames.from_folder(spark, folder, stored=True), job_dir(spark, "assessment_etl"))
 
 
 def rating_level_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from cogniframe.operators import extract, sheets
+from cogniframe.plans import etl
 
 OLD, NEW = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
 FIRST, AGAIN = dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 2)
@@ -66,3 +67,10 @@ def test_ratings_are_not_shuffled_per_test(spark):
     assert got == [("A", "persona", ""), ("A", "tiempo", "bajo"), ("C", "persona", ""), ("C", "tiempo", "")]
     plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
     assert not [line for line in plan if "Exchange hashpartitioning(workbook" in line and "test_name" in line]
+
+
+def test_report_job_finds_current_cells_once(spark, small_dir, monkeypatch):
+    stored, write = [], etl.materialize
+    monkeypatch.setattr(etl, "materialize", lambda df, name: stored.append(name) or write(df, name))
+    assert etl.run_assessment_etl(spark, small_dir).count() > 0
+    assert stored.count("current_cells") == 1
