@@ -19,6 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cogniframe.sources import workbooks
 
+#: Size of the workbook files of one micro-batch.
+BATCH_BYTES = 256 << 20
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -36,10 +39,13 @@ def start_workbook_ingest(
     landing: str,
     output: str,
     checkpoint: str,
-    files_per_batch: int = 50,
+    bytes_per_batch: int = BATCH_BYTES,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Starts the ingestion stream from ``landing`` into ``output``; returns the running query."""
+    """Starts the ingestion stream from ``landing`` into ``output``; returns the running query.
+
+    A micro-batch takes files up to ``bytes_per_batch`` in all, so many small workbooks share its fixed cost.
+    """
     root = os.path.abspath(landing) if "://" not in landing else landing
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
@@ -60,7 +66,7 @@ def start_workbook_ingest(
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .load(landing)
     )
     writer = stream.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)

@@ -10,6 +10,7 @@ import pandas as pd
 
 from cogniframe.sources import workbooks
 from cogniframe.sources.workbooks import decode_workbook, duplicate_files, scan_workbooks, scanned_cells, scanned_quarantine, scanned_sheets
+from cogniframe.streaming import workbooks as stream
 
 
 def letters(col: int) -> str:
@@ -119,3 +120,16 @@ def test_no_cell_of_a_damaged_file_stays(spark):
     scan = spark.createDataFrame(rows, workbooks.SCAN_SCHEMA)
     assert [r.path for r in scanned_cells(scan).collect()] == ["a"]
     assert [r.path for r in scanned_sheets(scan).collect()] == ["a"]
+
+
+def test_many_small_files_share_a_batch(spark, tmp_path):
+    landing, output = tmp_path / "landing", tmp_path / "output"
+    landing.mkdir()
+    for i in range(60):
+        (landing / f"{i}.xlsx").write_bytes(make_xlsx({"S": {(0, 0): f"v{i}"}}))
+    ingest = lambda: stream.start_workbook_ingest(spark, str(landing), str(output), str(tmp_path / "checkpoint")).awaitTermination()
+    ingest()
+    assert len(list((output / "files").glob("batch=*"))) == 1
+    (landing / "late.xlsx").write_bytes(make_xlsx({"S": {(0, 0): "late"}}))
+    ingest()
+    assert sorted(r["value"] for r in stream.ingested_cells(spark, str(output)).collect()) == sorted([*(f"v{i}" for i in range(60)), "late"])
