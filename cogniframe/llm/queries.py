@@ -50,7 +50,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier one holds."""
-    return linededup.remove_repeated_lines(read_table(spark, folder, "documents")).select("doc_id", "removed_lines", "text")
+    return linededup.remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "removed_lines", "text")
 
 
 def piece_ids(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
