@@ -39,7 +39,8 @@ def impute_by_group(
     totals = counts.groupBy(*k, value_col).agg(F.sum("_n").alias("_n"))
     missing_share = F.coalesce(F.sum(F.when(value.isNull(), n)), F.lit(0)) / F.sum(n)
     overall = totals.groupBy(*k).agg(most_frequent.alias("_overall_mode"), missing_share.alias("_rate"))
-    joined = ratings.join(overall, k, "left").join(by_group, [*k, group_col], "left")
+    # One row per column and group: sent to every task, so that the ratings themselves are not shuffled.
+    joined = ratings.join(F.broadcast(overall), k, "left").join(F.broadcast(by_group), [*k, group_col], "left")
     missing = F.col(value_col).isNull()
     fillable = missing & (F.col("_rate") > 0) & (F.col("_rate") < high_missing)
     filled = F.when(fillable, F.coalesce("_group_mode", "_overall_mode")).otherwise(F.col(value_col))

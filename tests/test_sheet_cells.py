@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from cogniframe.operators import extract, sheets
+from cogniframe.operators import extract, impute, sheets
 from cogniframe.plans import etl
 
 OLD, NEW = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
@@ -69,6 +69,35 @@ def test_ratings_are_not_shuffled_per_test(spark):
     assert not [line for line in plan if "Exchange hashpartitioning(workbook" in line and "test_name" in line]
 
 
+def test_labels_are_matched_before_cells_are_shuffled(spark):
+    current = spark.createDataFrame(
+        # Made up for the test: the first of two labels counts, and column 3 holds labels of one layout and values of the other.
+        [("w", "A", 5, 0, "Tiempo"), ("w", "A", 5, 3, "alto"), ("w", "A", 2, 3, "tiempo"), ("w", "A", 2, 0, "TIEMPO (total)"), ("w", "A", 9, 0, "Persona")]
+        + [("w", "B", 1, 3, "tiempo"), ("w", "B", 1, 4, "bajo"), ("w", "B", 1, 0, "Persona")],
+        "workbook string, sheet_name string, row_idx int, col_idx int, value string",
+    ).localCheckpoint()
+    accepted = spark.createDataFrame([("w", "A", 0, 1, 70), ("w", "B", 1, 1, 71)], "workbook string, sheet_name string, layout int, dc int, age int")
+    layouts = spark.createDataFrame([(0, 0, 3), (1, 3, 4)], "layout int, label_col int, value_col int")
+    tests = spark.createDataFrame([(0, "tiempo"), (0, "persona"), (1, "tiempo")], "layout int, test_name string")
+    found = extract.extract_observations(current, accepted, layouts, tests)
+    assert sorted((r.sheet_name, r.test_name, r.value or "") for r in found.collect()) == [("A", "persona", ""), ("A", "tiempo", "tiempo"), ("B", "tiempo", "bajo")]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("REPARTITION_BY_COL") < plan.index("Contains(")
+
+
+def test_filling_ratings_does_not_shuffle_them(spark):
+    rows = [("w", str(i), 0, i % 2, "tiempo", None if i > 5 else "alto") for i in range(8)]
+    ratings = spark.createDataFrame(rows, "workbook string, sheet_name string, layout int, dc int, test_name string, rating string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        filled = impute.impute_by_group(ratings)
+        assert "SortMergeJoin" not in filled._jdf.queryExecution().executedPlan().toString()
+        assert {r.rating for r in filled.collect()} == {"alto"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_report_job_finds_current_cells_once(spark, small_dir, monkeypatch):
     stored, write = [], etl.materialize
     monkeypatch.setattr(etl, "materialize", lambda df, name: stored.append(name) or write(df, name))
